@@ -40,8 +40,8 @@ def parse_mixed_dates(col: Column | str) -> Column:
     """Read ``yyyy-M-d`` or ``d/M/yyyy`` text as a date; impossible dates become NULL."""
     c = _c(col)
     return (
-        F.when(c.rlike(ISO_DATE_SHAPE), F.try_to_date(c, F.lit("yyyy-M-d")))
-        .when(c.rlike(DAY_FIRST_DATE_SHAPE), F.try_to_date(c, F.lit("d/M/yyyy")))
+        F.when(c.rlike(ISO_DATE_SHAPE), F.try_to_date(c, "yyyy-M-d"))
+        .when(c.rlike(DAY_FIRST_DATE_SHAPE), F.try_to_date(c, "d/M/yyyy"))
     )
 
 

@@ -33,12 +33,15 @@ MISSING_TOKENS = [
 ]
 
 
-def null_missing_tokens(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Turn fields that are empty or exactly a missing-value token into NULL."""
+def null_missing_tokens(
+    df: DataFrame, cols: Sequence[str] | None = None, tokens: Sequence[str] = tuple(MISSING_TOKENS)
+) -> DataFrame:
+    """Turn fields that are exactly one of ``tokens`` (by default empty or a missing-value
+    token such as ``NA``) into NULL."""
     targets = set(cols if cols is not None else df.columns)
     return df.select(
         *[
-            F.when(~F.col(c).isin(MISSING_TOKENS), F.col(c)).alias(c) if c in targets else F.col(c)
+            F.when(~F.col(c).isin(list(tokens)), F.col(c)).alias(c) if c in targets else F.col(c)
             for c in df.columns
         ]
     )

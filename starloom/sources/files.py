@@ -35,9 +35,21 @@ def scan_csv_with_tokens(spark: SparkSession, path: str, columns: Sequence[str]
     return null_missing_tokens(scan_csv(spark, path, columns))
 
 
-def sink_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV with a header and no index column, replacing earlier output."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+def sink_csv(df: DataFrame, path: str, quote_all: bool = False) -> None:
+    """Write ``df`` as CSV with a header and no index column, replacing earlier output.
+
+    Inner double quotes are doubled and leading or trailing blanks are kept (Spark's writer
+    would otherwise strip them).
+    """
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("escape", '"')
+        .option("quoteAll", quote_all)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -45,6 +45,21 @@ CASES = [
 @pytest.mark.parametrize("name,job,reference", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_job_matches_sql(spark, data_root, name, job, reference, folder):
+    if folder == "odd" and name == "refresh_warehouse":
+        pytest.skip("the odd tables hold kept sales without a date; see test_refresh_refuses_undated_sales")
     source = f"{data_root}/{folder}"
     cols, rows = duck_rows(source, reference)
     assert_same_rows(job(spark, source), cols, rows, ordered=name == "top_categories_by_profit")
+
+
+def test_refresh_refuses_undated_sales(spark, odd_dir, scratch):
+    """A sale that passes every lookup but has no date stops the load before any write."""
+    from starloom.plans.star import MissingSaleDateError
+    from starloom.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, f"{scratch}/warehouse")
+    wh.create()
+    with pytest.raises(MissingSaleDateError):
+        sales.refresh_warehouse(spark, odd_dir, wh.root)
+    counts = {r["table_name"]: r["row_count"] for r in wh.row_counts().collect()}
+    assert counts == {t: 0 for t in counts}
