@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.amounts import derive_margin, derive_net_amount, zero_discount
@@ -112,14 +112,12 @@ def first_versions(feed: DataFrame, natural_key: str, attributes: Sequence[str])
 
     Versions compare column by column in code-point order with NULL first, the order in
     which dimension keys are numbered, so this is the version the lowest key belongs to.
+    Distinct versions are found first with a hash aggregate (combined map-side), and only
+    they are ranked within each key.
     """
-    smallest = F.min(F.struct(*attributes)).alias("__first")
-    return (
-        feed.where(F.col(natural_key).isNotNull())
-        .groupBy(natural_key)
-        .agg(smallest)
-        .select(natural_key, *[F.col(f"__first.{a}").alias(a) for a in attributes])
-    )
+    versions = feed.where(F.col(natural_key).isNotNull()).select(natural_key, *attributes).distinct()
+    order = Window.partitionBy(natural_key).orderBy(*[F.col(a).asc_nulls_first() for a in attributes])
+    return versions.withColumn("__rank", F.row_number().over(order)).where(F.col("__rank") == 1).drop("__rank")
 
 
 class UnfitTextError(ValueError):
