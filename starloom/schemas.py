@@ -6,7 +6,8 @@ from pyspark.sql import types as T
 
 MONEY = T.DecimalType(18, 2)
 
-#: One row per sale line as extracted from the operational database.
+#: One row per sale line as extracted from the operational database. The extraction time is
+#: a wall-clock timestamp without time zone, so its date never depends on the session zone.
 SALES_FEED = T.StructType(
     [
         T.StructField("transaction_id", T.LongType()),
@@ -27,7 +28,7 @@ SALES_FEED = T.StructType(
         T.StructField("stock_after", T.IntegerType()),
         T.StructField("unit_price", MONEY),
         T.StructField("unit_cost", MONEY),
-        T.StructField("extracted_at", T.TimestampType()),
+        T.StructField("extracted_at", T.TimestampNTZType()),
     ]
 )
 

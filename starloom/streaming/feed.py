@@ -106,6 +106,33 @@ def _null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str])
     return cond
 
 
+def earliest_per_key(batch: DataFrame, keys: Sequence[str], order_by: str = "extracted_at") -> DataFrame:
+    """The earliest row of each key (NULL equal to NULL), chosen by ``order_by``.
+
+    ``min_by`` is combined map-side, so a key holding many rows is reduced in every task
+    before the shuffle.
+    """
+    return (
+        batch.groupBy(*keys)
+        .agg(F.min_by(F.struct(*batch.columns), F.col(order_by)).alias("__row"))
+        .select("__row.*")
+    )
+
+
+def drop_seen(rows: DataFrame, seen: DataFrame, keys: Sequence[str], row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Rows whose key (NULL equal to NULL) is not among the keys of ``seen``.
+
+    Only the stored key columns are read. This batch's keys are broadcast to the stored
+    side when their count is within ``row_limit``, so the stored keys are never shuffled.
+    """
+    batch_keys = rows.select(*keys)
+    if batch_keys.count() <= row_limit:
+        batch_keys = F.broadcast(batch_keys)
+    stored = seen.select(*keys)
+    already = stored.join(batch_keys, _null_safe_condition(stored, batch_keys, keys), "left_semi")
+    return rows.join(already, _null_safe_condition(rows, already, keys), "left_anti")
+
+
 def new_first_arrivals(
     batch: DataFrame,
     seen: DataFrame,
@@ -115,21 +142,11 @@ def new_first_arrivals(
 ) -> DataFrame:
     """The earliest row of each key in ``batch`` whose key is not in ``seen``.
 
-    Keys compare exactly with NULL equal to NULL. ``seen`` holds (at least) the key columns
-    of rows emitted before.
+    The per-key earliest rows are checkpointed once, so counting them and joining them do
+    not recompute the aggregate.
     """
-    columns = batch.columns
-    earliest = (
-        batch.groupBy(*keys)
-        .agg(F.min_by(F.struct(*columns), F.col(order_by)).alias("__row"))
-        .select("__row.*")
-    )
-    batch_keys = earliest.select(*keys)
-    if batch_keys.count() <= row_limit:
-        batch_keys = F.broadcast(batch_keys)
-    stored = seen.select(*keys)
-    already = stored.join(batch_keys, _null_safe_condition(stored, batch_keys, keys), "left_semi")
-    return earliest.join(already, _null_safe_condition(earliest, already, keys), "left_anti")
+    earliest = earliest_per_key(batch, keys, order_by).checkpoint(eager=True)
+    return drop_seen(earliest, seen, keys, row_limit)
 
 
 def fact_columns(rows: DataFrame) -> DataFrame:
@@ -223,8 +240,8 @@ class SalesStreamWriter:
 
         keyed = batch.where(F.col("transaction_id").isNotNull())
         seen_ids = read_batches(spark, p.first_arrivals, SALES_FEED, before=batch_id)
-        first = new_first_arrivals(keyed, seen_ids, ["transaction_id"]).checkpoint(eager=True)
-        write(first, p.first_arrivals)
+        write(new_first_arrivals(keyed, seen_ids, ["transaction_id"]), p.first_arrivals)
+        first = spark.read.schema(SALES_FEED).parquet(_batch_path(p.first_arrivals, batch_id))
         write(batch.where(F.col("transaction_id").isNull()), p.unkeyed)
 
         complete = _complete(["transaction_date", "sku", "customer_id", "channel"])
