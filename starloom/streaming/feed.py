@@ -9,8 +9,9 @@ folder: nothing is lost and nothing is counted twice.
 First arrivals are exact. Inside a batch the earliest row of each key is chosen with an
 aggregate (``min_by`` on ``extracted_at``, combined map-side, so a hot key never lands in
 one task whole). Keys already emitted by earlier batches are found by a semi-join of the
-stored keys against this batch's keys; the batch side is broadcast only when its key count
-is under the checked limit, and the stored side is pruned to the key column.
+stored keys against this batch's keys; adaptive execution broadcasts the batch side only
+when its measured size is under the threshold, and the stored side is pruned to the key
+column.
 
 Aggregates (units and revenue per category or per sale day and channel) are kept as one
 partial row per group and batch, and read by summing the partials, so a late row changes
@@ -23,7 +24,6 @@ import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,6 @@ from pyspark.sql import types as T
 
 from starloom.functions.amounts import derive_margin, derive_net_amount, zero_discount
 from starloom.functions.calendar import date_smart_key
-from starloom.operators.lookup import BROADCAST_ROW_LIMIT
 from starloom.schemas import SALES_FEED
 from starloom.session import new_work_dir
 
@@ -119,15 +118,17 @@ def earliest_per_key(batch: DataFrame, keys: Sequence[str], order_by: str = "ext
     )
 
 
-def drop_seen(rows: DataFrame, seen: DataFrame, keys: Sequence[str], row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def drop_seen(rows: DataFrame, seen: DataFrame, keys: Sequence[str], batch_keys: DataFrame | None = None) -> DataFrame:
     """Rows whose key (NULL equal to NULL) is not among the keys of ``seen``.
 
-    Only the stored key columns are read. This batch's keys are broadcast to the stored
-    side when their count is within ``row_limit``, so the stored keys are never shuffled.
+    Only the stored key columns are read, and only stored keys that occur in this batch
+    (a semi-join against ``batch_keys``, by default the keys of ``rows``) come back to meet
+    the batch rows. Adaptive execution broadcasts the batch keys when their measured size
+    at run time is under the broadcast threshold, so the stored keys are then never
+    shuffled.
     """
-    batch_keys = rows.select(*keys)
-    if batch_keys.count() <= row_limit:
-        batch_keys = F.broadcast(batch_keys)
+    if batch_keys is None:
+        batch_keys = rows.select(*keys)
     stored = seen.select(*keys)
     already = stored.join(batch_keys, _null_safe_condition(stored, batch_keys, keys), "left_semi")
     return rows.join(already, _null_safe_condition(rows, already, keys), "left_anti")
@@ -138,15 +139,14 @@ def new_first_arrivals(
     seen: DataFrame,
     keys: Sequence[str],
     order_by: str = "extracted_at",
-    row_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """The earliest row of each key in ``batch`` whose key is not in ``seen``.
 
-    The per-key earliest rows are checkpointed once, so counting them and joining them do
-    not recompute the aggregate.
+    The batch's keys for the lookup come from a plain distinct of the key columns, not
+    from the earliest rows, so the row-picking aggregate runs once.
     """
-    earliest = earliest_per_key(batch, keys, order_by).checkpoint(eager=True)
-    return drop_seen(earliest, seen, keys, row_limit)
+    batch_keys = batch.select(*keys).distinct()
+    return drop_seen(earliest_per_key(batch, keys, order_by), seen, keys, batch_keys)
 
 
 def fact_columns(rows: DataFrame) -> DataFrame:
@@ -227,13 +227,6 @@ class SalesStreamWriter:
         self.paths = paths
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self._process(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         p = self.paths
         write = _writer(batch_id)
