@@ -157,6 +157,18 @@ def enrich_manufacturer(
     return update_from_lookup(dim_product, manufacturer_updates(sheet, worksheet), "sku", "manufacturer")
 
 
+def derive_stock_and_discount(df: DataFrame) -> DataFrame:
+    """Opening and closing stock copied from the stock before and after the sale, and the
+    constant discount 0.00 (no discount is ever applied)."""
+    return df.withColumns(
+        {
+            "opening_stock": F.col("stock_before"),
+            "closing_stock": F.col("stock_after"),
+            "discount": zero_discount(),
+        }
+    )
+
+
 def sales_lines(feed: DataFrame) -> DataFrame:
     """Feed rows with their derived fact columns, still carrying the natural keys.
 
@@ -165,7 +177,7 @@ def sales_lines(feed: DataFrame) -> DataFrame:
     """
     date_key = date_smart_key("transaction_date")
     keys = [c for c in ("product_key", "customer_key", "channel_key") if c in feed.columns]
-    return feed.select(
+    return derive_stock_and_discount(feed).select(
         "transaction_id",
         "sku",
         "customer_id",
@@ -173,11 +185,11 @@ def sales_lines(feed: DataFrame) -> DataFrame:
         *keys,
         date_key.cast("int").alias("date_key"),
         "quantity",
-        F.col("stock_before").alias("opening_stock"),
-        F.col("stock_after").alias("closing_stock"),
+        "opening_stock",
+        "closing_stock",
         "unit_price",
         "unit_cost",
-        zero_discount().alias("discount"),
+        "discount",
         derive_net_amount("quantity", "unit_price").alias("net_amount"),
         derive_margin("quantity", "unit_price", "unit_cost").alias("margin"),
     )

@@ -72,6 +72,23 @@ class Warehouse:
         return out
 
 
+def create_star_schema(spark: SparkSession, root: str) -> Warehouse:
+    """Create (or recreate, empty) the five warehouse tables under ``root``; can be re-run."""
+    warehouse = Warehouse(spark, root)
+    warehouse.create()
+    return warehouse
+
+
+def sink_table(df: DataFrame, warehouse: Warehouse, table: str) -> None:
+    """Append rows to one warehouse table."""
+    warehouse.append(table, df)
+
+
+def reset_warehouse(spark: SparkSession, root: str) -> None:
+    """Empty the fact, then the four dimensions, keeping every table and its schema."""
+    Warehouse(spark, root).reset()
+
+
 def sink_fact_clustered(fact: DataFrame, path: str, num_partitions: int | None = None) -> None:
     """Write the fact in folders by sale year, each file sorted by date, product and customer.
 

@@ -157,3 +157,26 @@ def test_money_stays_decimal(spark):
     row = df.agg(*cube_measures()).collect()[0]
     assert row["sum_unit_price"] == Decimal("0.30") and row["sum_margin"] == Decimal("0.90")
     assert row["fact_count"] == 3
+
+
+def test_cube_cross_dimensions_covers_every_level_pair(spark):
+    from starloom.operators.measures import partial_measures
+    from starloom.plans.cube import cube_cross_dimensions, hierarchy_grouping_sets
+
+    assert hierarchy_grouping_sets([["y", "m"], ["c"]]) == [[], ["c"], ["y"], ["y", "c"], ["y", "m"], ["y", "m", "c"]]
+    fact = spark.createDataFrame(
+        [(2025, 1, "A", 1), (2025, 2, "A", 2), (2026, 1, None, 3)],
+        "y int, m int, c string, quantity int",
+    ).select(
+        "y", "m", "c", "quantity",
+        *[F.lit(None).cast(t).alias(n) for n, t in [
+            ("opening_stock", "int"), ("closing_stock", "int"), ("unit_price", "decimal(18,2)"),
+            ("unit_cost", "decimal(18,2)"), ("discount", "decimal(18,2)"), ("net_amount", "decimal(18,2)"),
+            ("margin", "decimal(18,2)")]],
+    )
+    out = cube_cross_dimensions(partial_measures(fact, ["y", "m", "c"]), [["y", "m"], ["c"]])
+    rows = {(r["y"], r["m"], r["c"], r["y_total"], r["m_total"], r["c_total"]): r["sum_quantity"] for r in out.collect()}
+    assert rows[(None, None, None, True, True, True)] == 6
+    assert rows[(2026, None, None, False, True, False)] == 3
+    assert rows[(None, None, "A", True, True, False)] == 3
+    assert len(rows) == 1 + 2 + 2 + 2 + 3 + 3
