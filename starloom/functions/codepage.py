@@ -15,9 +15,13 @@ OUTSIDE_WINDOWS_1252 = r"[^\x{00}-\x{7F}\x{A0}-\x{FF}" + WINDOWS_1252_EXTRA + "]
 
 
 def outside_code_page(col: Column | str) -> Column:
-    """True when the text holds a character Windows-1252 cannot encode; NULL for NULL."""
+    """True when the text holds a character Windows-1252 cannot encode; NULL for NULL.
+
+    Pure ASCII text (as many bytes as characters, both known without scanning) is settled
+    without the regular expression, which is several times slower per value.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return c.rlike(OUTSIDE_WINDOWS_1252)
+    return (F.octet_length(c) > F.char_length(c)) & c.rlike(OUTSIDE_WINDOWS_1252)
 
 
 def longer_than(col: Column | str, limit: int) -> Column:

@@ -18,9 +18,16 @@ from pyspark.sql import types as T
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``row_limit`` rows, else leave it as is."""
-    return F.broadcast(df) if df.count() <= row_limit else df
+def broadcast_if_small(
+    df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT, bounded_by: DataFrame | None = None
+) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``row_limit`` rows, else leave it as is.
+
+    ``bounded_by`` is a cheaper DataFrame with at least as many rows (for a lookup table,
+    the materialised dimension it is reduced from); its count is used instead.
+    """
+    rows = (bounded_by if bounded_by is not None else df).count()
+    return F.broadcast(df) if rows <= row_limit else df
 
 
 def lookup_table(dim: DataFrame, natural_key: str, key: str) -> DataFrame:
@@ -45,7 +52,7 @@ def lookup_surrogate_key(
     With ``how="inner"`` rows whose natural key is NULL or unknown are dropped (they are what
     ``lookup_no_match`` returns); with ``how="left"`` they stay with a NULL key.
     """
-    table = broadcast_if_small(lookup_table(dim, natural_key, key), row_limit)
+    table = broadcast_if_small(lookup_table(dim, natural_key, key), row_limit, bounded_by=dim)
     return df.join(table, natural_key, how)
 
 

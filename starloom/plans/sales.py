@@ -29,6 +29,7 @@ from starloom.plans.star import (
     build_dim_date,
     build_dim_product,
     build_fact_sales,
+    build_keyed_dimensions,
     build_star,
     enrich_manufacturer,
 )
@@ -138,14 +139,14 @@ def load_fact_sales(spark: SparkSession, source_dir: str, warehouse_root: str |
     A kept sale with no date fails the job while the fact is computed, before any write.
     """
     feed = read_feed(spark, source_dir)
-    fact = build_fact_sales(feed, build_dim_product(feed), build_dim_customer(feed), build_dim_channel(feed))
+    fact = build_fact_sales(feed, *build_keyed_dimensions(feed))
     return _load(spark, "fact_sales", fact, warehouse_root)
 
 
 def lookup_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Feed rows the fact load drops, with the first failing lookup as ``reason``."""
     feed = read_feed(spark, source_dir)
-    return find_lookup_rejects(feed, build_dim_product(feed), build_dim_customer(feed), build_dim_channel(feed))
+    return find_lookup_rejects(feed, *build_keyed_dimensions(feed))
 
 
 def rejected_sales_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -244,7 +245,7 @@ def warehouse_integrity_scorecard(spark: SparkSession, warehouse_root: str) -> D
 def write_fact_clustered(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
     """Write the fact in year folders, sorted by date, product and customer keys; read it back."""
     feed = read_feed(spark, source_dir)
-    fact = build_fact_sales(feed, build_dim_product(feed), build_dim_customer(feed), build_dim_channel(feed))
+    fact = build_fact_sales(feed, *build_keyed_dimensions(feed))
     target = path or new_work_dir(spark, "fact_clustered")
     sink_fact_clustered(fact, target)
     return spark.read.parquet(target).select(*fact.columns, F.col("year").cast("int"))
@@ -333,10 +334,11 @@ def sales_by_department_month(spark: SparkSession, source_dir: str) -> DataFrame
 def cube_aggregate(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cube's measures per (date, product, customer, channel) key, not yet stored."""
     feed = read_feed(spark, source_dir)
+    products, customers, channels = build_keyed_dimensions(feed)
     key_maps = {
-        "product_key": lookup_table(build_dim_product(feed), "sku", "product_key"),
-        "customer_key": lookup_table(build_dim_customer(feed), "customer_id", "customer_key"),
-        "channel_key": lookup_table(build_dim_channel(feed), "channel", "channel_key"),
+        "product_key": lookup_table(products, "sku", "product_key"),
+        "customer_key": lookup_table(customers, "customer_id", "customer_key"),
+        "channel_key": lookup_table(channels, "channel", "channel_key"),
     }
     return cube.cube_aggregate(CubeInputs.from_feed(feed), key_maps)
 

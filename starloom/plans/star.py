@@ -16,6 +16,7 @@ natural key with no numbering and no lookup joins.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -218,7 +219,8 @@ def fact_rows(
     dims = {"sku": dim_product, "customer_id": dim_customer, "channel": dim_channel}
     resolved = feed
     for _, natural_key, key in LOOKUP_ORDER:
-        table = broadcast_if_small(lookup_table(dims[natural_key], natural_key, key))
+        dim = dims[natural_key]
+        table = broadcast_if_small(lookup_table(dim, natural_key, key), bounded_by=dim)
         resolved = resolved.join(table, natural_key, "inner")
     lines = sales_lines(resolved)
     return lines.select("transaction_id", *[c for c in FACT_COLUMNS if c != "sale_key"])
@@ -266,8 +268,9 @@ def lookup_rejects(
     reason = None
     for name, natural_key, key in LOOKUP_ORDER:
         flag = f"__has_{key}"
-        known = dims[natural_key].where(F.col(natural_key).isNotNull()).select(natural_key).distinct()
-        flagged = flagged.join(broadcast_if_small(known.withColumn(flag, F.lit(True))), natural_key, "left")
+        dim = dims[natural_key]
+        known = dim.where(F.col(natural_key).isNotNull()).select(natural_key).distinct()
+        flagged = flagged.join(broadcast_if_small(known.withColumn(flag, F.lit(True)), bounded_by=dim), natural_key, "left")
         missing = F.col(flag).isNull()
         reason = F.when(missing, F.lit(name)) if reason is None else reason.when(missing, F.lit(name))
     return flagged.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*feed.columns, "reason")
@@ -293,14 +296,24 @@ class Star:
         }
 
 
+def build_keyed_dimensions(feed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The product, customer and channel dimensions, numbered concurrently.
+
+    Each numbering is its own eager job; submitting them from separate threads lets their
+    stages share the cluster instead of running one after another.
+    """
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        jobs = [pool.submit(build, feed) for build in (build_dim_product, build_dim_customer, build_dim_channel)]
+        product, customer, channel = (job.result() for job in jobs)
+    return product, customer, channel
+
+
 def build_star(feed: DataFrame, sheet: DataFrame | None = None, worksheet: str = MANUFACTURER_SHEET) -> Star:
     """All four dimensions and the numbered fact from one feed.
 
     The product dimension is enriched with manufacturers when a worksheet is given.
     """
-    dim_product = build_dim_product(feed)
-    dim_customer = build_dim_customer(feed)
-    dim_channel = build_dim_channel(feed)
+    dim_product, dim_customer, dim_channel = build_keyed_dimensions(feed)
     if sheet is not None:
         dim_product = enrich_manufacturer(dim_product, sheet, worksheet)
     fact = build_fact_sales(feed, dim_product, dim_customer, dim_channel)
