@@ -223,8 +223,16 @@ class SalesStreamWriter:
     before. Each write replaces the batch's own folder, so a replayed batch is idempotent.
     """
 
-    def __init__(self, paths: SalesStreamPaths):
+    #: Outputs a writer can produce; the first arrivals are always written, as later
+    #: batches read their ids to recognise repeats.
+    OUTPUTS = frozenset({"unkeyed", "fact", "quarantine", "category", "daily_channel", "customers"})
+
+    def __init__(self, paths: SalesStreamPaths, outputs: frozenset[str] | set[str] | None = None):
         self.paths = paths
+        self.outputs = frozenset(self.OUTPUTS if outputs is None else outputs)
+        unknown = self.outputs - self.OUTPUTS
+        if unknown:
+            raise ValueError(f"unknown stream outputs: {sorted(unknown)}")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -232,15 +240,20 @@ class SalesStreamWriter:
         write = _writer(batch_id)
 
         keyed = batch.where(F.col("transaction_id").isNotNull())
+        unkeyed = batch.where(F.col("transaction_id").isNull())
         seen_ids = read_batches(spark, p.first_arrivals, SALES_FEED, before=batch_id)
         write(new_first_arrivals(keyed, seen_ids, ["transaction_id"]), p.first_arrivals)
         first = spark.read.schema(SALES_FEED).parquet(_batch_path(p.first_arrivals, batch_id))
-        write(batch.where(F.col("transaction_id").isNull()), p.unkeyed)
+        wanted = self.outputs
 
+        if "unkeyed" in wanted:
+            write(unkeyed, p.unkeyed)
         complete = _complete(["transaction_date", "sku", "customer_id", "channel"])
         kept = first.where(complete)
-        write(fact_columns(kept), p.fact)
-        write(first.where(~complete).unionByName(batch.where(F.col("transaction_id").isNull())), p.quarantine)
+        if "fact" in wanted:
+            write(fact_columns(kept), p.fact)
+        if "quarantine" in wanted:
+            write(first.where(~complete).unionByName(unkeyed), p.quarantine)
 
         lines = kept.select(
             "category",
@@ -250,26 +263,33 @@ class SalesStreamWriter:
             derive_net_amount("quantity", "unit_price").alias("net_amount"),
             derive_margin("quantity", "unit_price", "unit_cost").alias("margin"),
         )
-        write(
-            lines.groupBy("category").agg(
-                F.sum("quantity").alias("units"), F.sum("net_amount").alias("revenue"), F.sum("margin").alias("profit")
-            ),
-            p.category_partials,
-        )
-        write(
-            lines.groupBy("transaction_date", "channel").agg(
-                F.count(F.lit(1)).alias("sales"), F.sum("quantity").alias("units"), F.sum("net_amount").alias("revenue")
-            ),
-            p.daily_channel_partials,
-        )
-
-        versions = (
-            batch.where(F.col("customer_id").isNotNull())
-            .groupBy(*CUSTOMER_VERSION)
-            .agg(F.min("extracted_at").alias("first_seen"))
-        )
-        seen_versions = read_batches(spark, p.customer_versions, versions.schema, before=batch_id)
-        write(new_first_arrivals(versions, seen_versions, CUSTOMER_VERSION, "first_seen"), p.customer_versions)
+        if "category" in wanted:
+            write(
+                lines.groupBy("category").agg(
+                    F.sum("quantity").alias("units"),
+                    F.sum("net_amount").alias("revenue"),
+                    F.sum("margin").alias("profit"),
+                ),
+                p.category_partials,
+            )
+        if "daily_channel" in wanted:
+            write(
+                lines.groupBy("transaction_date", "channel").agg(
+                    F.count(F.lit(1)).alias("sales"),
+                    F.sum("quantity").alias("units"),
+                    F.sum("net_amount").alias("revenue"),
+                ),
+                p.daily_channel_partials,
+            )
+
+        if "customers" in wanted:
+            versions = (
+                batch.where(F.col("customer_id").isNotNull())
+                .groupBy(*CUSTOMER_VERSION)
+                .agg(F.min("extracted_at").alias("first_seen"))
+            )
+            seen_versions = read_batches(spark, p.customer_versions, versions.schema, before=batch_id)
+            write(drop_seen(versions, seen_versions, CUSTOMER_VERSION), p.customer_versions)
 
 
 def _writer(batch_id: int) -> Callable[[DataFrame, str], None]:
@@ -284,12 +304,17 @@ def run_sales_stream(
     source: str,
     root: str | None = None,
     max_files_per_trigger: int | None = None,
+    outputs: set[str] | None = None,
 ) -> SalesStreamPaths:
-    """Process every feed file available now (resuming from the checkpoint), then stop."""
+    """Process every feed file available now (resuming from the checkpoint), then stop.
+
+    ``outputs`` names what to maintain besides the first arrivals (all by default); a
+    stream restarted on the same root must keep the same outputs.
+    """
     paths = SalesStreamPaths((root or new_work_dir(spark, "sales_stream")).rstrip("/"))
     query = (
         feed_stream(spark, source, max_files_per_trigger)
-        .writeStream.foreachBatch(SalesStreamWriter(paths))
+        .writeStream.foreachBatch(SalesStreamWriter(paths, outputs))
         .option("checkpointLocation", paths.checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -314,6 +339,12 @@ def fact_table(spark: SparkSession, paths: SalesStreamPaths) -> DataFrame:
     return read_batches(spark, paths.fact, schema).select(*FACT_STREAM_COLUMNS)
 
 
+def quarantined_rows(spark: SparkSession, paths: SalesStreamPaths) -> DataFrame:
+    """Rows the incremental fact load set aside: rows without a transaction id, and first
+    arrivals missing their date, SKU, customer or channel."""
+    return read_batches(spark, paths.quarantine, SALES_FEED)
+
+
 def category_profit(spark: SparkSession, paths: SalesStreamPaths) -> DataFrame:
     """Units, revenue and profit per category, summed from the per-batch partials."""
     partials = spark.read.option("basePath", paths.category_partials).parquet(
@@ -353,24 +384,29 @@ def _feed_source(source_dir: str) -> str:
 
 def stream_dedupe_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The feed without re-sent or repeated rows: the first arrival of each transaction id."""
-    return deduplicated_feed(spark, run_sales_stream(spark, _feed_source(source_dir)))
+    return deduplicated_feed(spark, run_sales_stream(spark, _feed_source(source_dir), outputs={"unkeyed"}))
 
 
 def stream_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact loaded incrementally from the stream: each complete sale once."""
-    return fact_table(spark, run_sales_stream(spark, _feed_source(source_dir)))
+    return fact_table(spark, run_sales_stream(spark, _feed_source(source_dir), outputs={"fact", "quarantine"}))
+
+
+def stream_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The feed rows the incremental fact load quarantines, for follow-up at the source."""
+    return quarantined_rows(spark, run_sales_stream(spark, _feed_source(source_dir), outputs={"fact", "quarantine"}))
 
 
 def stream_category_profit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units, revenue and profit per category over the deduplicated stream."""
-    return category_profit(spark, run_sales_stream(spark, _feed_source(source_dir)))
+    return category_profit(spark, run_sales_stream(spark, _feed_source(source_dir), outputs={"category"}))
 
 
 def stream_daily_channel_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily sales per channel maintained from the stream."""
-    return daily_channel_sales(spark, run_sales_stream(spark, _feed_source(source_dir)))
+    return daily_channel_sales(spark, run_sales_stream(spark, _feed_source(source_dir), outputs={"daily_channel"}))
 
 
 def stream_new_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer attribute version when first seen in the stream."""
-    return new_customer_versions(spark, run_sales_stream(spark, _feed_source(source_dir)))
+    return new_customer_versions(spark, run_sales_stream(spark, _feed_source(source_dir), outputs={"customers"}))

@@ -46,6 +46,14 @@ SELECT transaction_id, date_key, sku, customer_id, channel, quantity, opening_st
 FROM lines
 """
 
+STREAM_QUARANTINE_SQL = f"""
+WITH {FIRST_ARRIVALS_CTE}
+SELECT * FROM first
+WHERE transaction_date IS NULL OR sku IS NULL OR customer_id IS NULL OR channel IS NULL
+UNION ALL
+SELECT * FROM store_transactions WHERE transaction_id IS NULL
+"""
+
 STREAM_CATEGORY_PROFIT_SQL = f"""
 WITH {FIRST_ARRIVALS_CTE}
 SELECT category, CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(net_amount) AS DECIMAL(28,2)) AS revenue,

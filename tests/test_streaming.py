@@ -17,6 +17,7 @@ STREAM_CASES = [
     ("category", feed.category_profit, feed_sql.STREAM_CATEGORY_PROFIT_SQL),
     ("daily_channel", feed.daily_channel_sales, feed_sql.STREAM_DAILY_CHANNEL_SALES_SQL),
     ("customers", feed.new_customer_versions, feed_sql.STREAM_NEW_CUSTOMERS_SQL),
+    ("quarantine", feed.quarantined_rows, feed_sql.STREAM_QUARANTINE_SQL),
 ]
 
 
@@ -87,3 +88,14 @@ def test_odd_feed_keeps_one_row_per_id(spark, odd_dir, tmp_path):
 def test_enrichment_stream_ends_like_the_batch_update(spark, sf_small, tmp_path):
     cols, rows = duck_rows(sf_small, feed_sql.STREAM_PRODUCT_ENRICHMENT_SQL)
     assert_same_rows(enrichment.stream_product_enrichment(spark, sf_small), cols, rows)
+
+
+def test_a_stream_can_keep_only_some_outputs(spark, sf_small, tmp_path):
+    paths = feed.run_sales_stream(
+        spark, f"{sf_small}/store_transactions.parquet", str(tmp_path / "s"), outputs={"category"}
+    )
+    cols, rows = duck_rows(sf_small, feed_sql.STREAM_CATEGORY_PROFIT_SQL)
+    assert_same_rows(feed.category_profit(spark, paths), cols, rows)
+    assert not os.path.exists(paths.fact)
+    with pytest.raises(ValueError):
+        feed.SalesStreamWriter(paths, {"everything"})
