@@ -8,6 +8,7 @@ to a warehouse root; when none is given a fresh folder under ``spark.checkpoint.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,8 @@ from starloom.plans.star import (
     build_keyed_dimensions,
     build_star,
     enrich_manufacturer,
+    known_skus,
+    product_versions,
 )
 from starloom.plans.star import lookup_rejects as find_lookup_rejects
 from starloom.schemas import MAKER_SHEET, SALES_FEED, WAREHOUSE_TABLES
@@ -199,8 +202,9 @@ def refresh_warehouse_from(feed: DataFrame, sheet: DataFrame, warehouse: Warehou
 
     The dimensions and the fact are materialised to the checkpoint folder while they are
     built, so the checks and the writes read the same rows. A failed check raises before
-    any table is touched, leaving the previous load readable. The five writes are not one
-    atomic commit, but a rerun after a stop rebuilds identical tables.
+    any table is touched, leaving the previous load readable. The five writes then run as
+    concurrent jobs; they are not one atomic commit, but a rerun after a stop rebuilds
+    identical tables.
     """
     star = build_star(feed, sheet)
     tables = star.tables()
@@ -213,8 +217,10 @@ def refresh_warehouse_from(feed: DataFrame, sheet: DataFrame, warehouse: Warehou
     ]
     if failures:
         raise IntegrityError(f"warehouse checks failed, nothing written: {[r.asDict() for r in failures]}")
-    for name in ["dim_product", "dim_customer", "dim_channel", "dim_date", "fact_sales"]:
-        warehouse.overwrite(name, tables[name])
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        writes = [pool.submit(warehouse.overwrite, name, df) for name, df in tables.items()]
+        for write in writes:
+            write.result()
     return warehouse.row_counts(list(WAREHOUSE_TABLES), "table_name")
 
 
@@ -362,9 +368,9 @@ def hierarchy_members_calendar(spark: SparkSession, source_dir: str) -> DataFram
 
 def hierarchy_members_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """Members of the category, subcategory and product levels with their number of children."""
-    dim_product = build_dim_product(read_feed(spark, source_dir))
+    versions = product_versions(read_feed(spark, source_dir))
     return hierarchy_members(
-        dim_product, ["category", "subcategory", "product_name"], ["category", "subcategory", "product"]
+        versions, ["category", "subcategory", "product_name"], ["category", "subcategory", "product"]
     )
 
 
@@ -373,8 +379,8 @@ def hierarchy_members_product(spark: SparkSession, source_dir: str) -> DataFrame
 
 def check_product_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Subcategories and product names that sit under more than one parent."""
-    dim_product = build_dim_product(read_feed(spark, source_dir))
-    return check_hierarchy(dim_product, ["category", "subcategory", "product_name"])
+    versions = product_versions(read_feed(spark, source_dir))
+    return check_hierarchy(versions, ["category", "subcategory", "product_name"])
 
 
 def natural_key_versions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -413,7 +419,7 @@ def sheet_manufacturer_conflicts(
         .agg(F.count_distinct("manufacturer").cast("bigint").alias("manufacturers"), F.max("manufacturer").alias("kept"))
         .where(F.col("manufacturers") > 1)
     )
-    skus = build_dim_product(read_feed(spark, source_dir)).select("sku").distinct().withColumn("__known", F.lit(True))
+    skus = known_skus(read_feed(spark, source_dir)).withColumn("__known", F.lit(True))
     return conflicts.join(broadcast_if_small(skus), "sku", "left").select(
         "sku", "manufacturers", "kept", F.coalesce(F.col("__known"), F.lit(False)).alias("in_dimension")
     )
@@ -424,7 +430,7 @@ def unknown_sheet_skus(spark: SparkSession, source_dir: str, worksheet: str = MA
     pairs = _usable_sheet_rows(spark, source_dir, worksheet).groupBy("sku", "manufacturer").agg(
         F.count(F.lit(1)).cast("bigint").alias("sheet_rows")
     )
-    skus = build_dim_product(read_feed(spark, source_dir)).select("sku").distinct()
+    skus = known_skus(read_feed(spark, source_dir))
     return pairs.join(broadcast_if_small(skus), "sku", "left_anti")
 
 
@@ -445,6 +451,27 @@ def late_arrivals_by_day(spark: SparkSession, source_dir: str, allowed_delay_day
     )
 
 
+def stock_mismatches_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inventory consistency: per SKU and sale day, feed lines whose stock after the sale is
+    not the stock before it minus the quantity sold, with the summed difference.
+
+    The fact copies both stock levels as opening and closing stock, so such lines carry an
+    inconsistency into every inventory measure. Lines missing a stock level or the quantity
+    cannot be checked and are left out; only days with a mismatch appear.
+    """
+    feed = read_feed(spark, source_dir)
+    expected = F.col("stock_before") - F.col("quantity")
+    gap = (F.col("stock_after") - expected).cast("bigint")
+    lines = feed.where(
+        F.col("stock_before").isNotNull() & F.col("stock_after").isNotNull() & F.col("quantity").isNotNull()
+    ).select("sku", "transaction_date", gap.alias("gap"))
+    return (
+        lines.where(F.col("gap") != 0)
+        .groupBy("sku", "transaction_date")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("mismatched_lines"), F.sum("gap").cast("bigint").alias("stock_gap"))
+    )
+
+
 def approx_distinct_customers_by_channel(spark: SparkSession, source_dir: str, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct customers per channel (HyperLogLog++, relative error ``rsd``).
 

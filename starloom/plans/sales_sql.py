@@ -19,17 +19,6 @@ MEASURES_FROM_FACT = """
     CAST(sum(coalesce(margin, 0)) AS DECIMAL(28,2)) AS sum_margin,
     CAST(count(*) AS BIGINT) AS fact_count"""
 
-MEASURES_FROM_AGGREGATE = """
-    CAST(sum(sum_quantity) AS BIGINT) AS sum_quantity,
-    CAST(sum(sum_opening_stock) AS BIGINT) AS sum_opening_stock,
-    CAST(sum(sum_closing_stock) AS BIGINT) AS sum_closing_stock,
-    CAST(sum(sum_unit_price) AS DECIMAL(28,2)) AS sum_unit_price,
-    CAST(sum(sum_unit_cost) AS DECIMAL(28,2)) AS sum_unit_cost,
-    CAST(sum(sum_discount) AS DECIMAL(28,2)) AS sum_discount,
-    CAST(sum(sum_net_amount) AS DECIMAL(28,2)) AS sum_net_amount,
-    CAST(sum(sum_margin) AS DECIMAL(28,2)) AS sum_margin,
-    CAST(sum(fact_count) AS BIGINT) AS fact_count"""
-
 STAR_CTES = """
 WITH dim_product AS (
   SELECT CAST(row_number() OVER (ORDER BY sku NULLS FIRST, product_name NULLS FIRST, brand NULLS FIRST,
@@ -322,3 +311,12 @@ UNION ALL SELECT 'dim_channel', CAST(count(*) AS BIGINT), 0, 0, NULL FROM dim_ch
 UNION ALL SELECT 'dim_date', CAST(count(*) AS BIGINT), 0, 0, NULL FROM dim_date
 UNION ALL SELECT 'fact_sales', CAST(count(*) AS BIGINT), 0, 0, 0 FROM fact
 """
+
+STOCK_MISMATCHES_BY_DAY_SQL = """
+SELECT sku, transaction_date, CAST(count(*) AS BIGINT) AS mismatched_lines,
+       CAST(sum(stock_after - (stock_before - quantity)) AS BIGINT) AS stock_gap
+FROM store_transactions
+WHERE stock_before IS NOT NULL AND stock_after IS NOT NULL AND quantity IS NOT NULL
+  AND stock_after - (stock_before - quantity) <> 0
+GROUP BY sku, transaction_date
+"""

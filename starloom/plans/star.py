@@ -77,12 +77,23 @@ def build_dim_customer(feed: DataFrame) -> DataFrame:
     return keyed.select("customer_key", *CUSTOMER_ATTRIBUTES)
 
 
+def product_versions(feed: DataFrame) -> DataFrame:
+    """Each distinct product attribute combination with a non-null SKU (the product
+    dimension's rows before numbering)."""
+    return feed.where(F.col("sku").isNotNull()).select(*PRODUCT_ATTRIBUTES).distinct()
+
+
+def known_skus(feed: DataFrame) -> DataFrame:
+    """The SKUs the product dimension holds: every distinct non-null SKU of the feed."""
+    return feed.where(F.col("sku").isNotNull()).select("sku").distinct()
+
+
 def build_dim_product(feed: DataFrame) -> DataFrame:
     """Each distinct product attribute combination with a non-null SKU, keyed 1..n.
 
     ``manufacturer`` starts NULL; ``enrich_manufacturer`` fills it from the worksheet.
     """
-    versions = feed.where(F.col("sku").isNotNull()).select(*PRODUCT_ATTRIBUTES).distinct()
+    versions = product_versions(feed)
     keyed = assign_surrogate_keys(versions, PRODUCT_ATTRIBUTES, "product_key")
     return keyed.select("product_key", *PRODUCT_ATTRIBUTES, F.lit(None).cast("string").alias("manufacturer"))
 

@@ -39,6 +39,7 @@ CASES = [
     ("conform_strings", sales.conform_strings_report, sql.CONFORM_STRINGS_SQL),
     ("late_arrivals_by_day", sales.late_arrivals_by_day, sql.LATE_ARRIVALS_BY_DAY_SQL),
     ("refresh_warehouse", sales.refresh_warehouse, sql.REFRESH_WAREHOUSE_SQL),
+    ("stock_mismatches_by_day", sales.stock_mismatches_by_day, sql.STOCK_MISMATCHES_BY_DAY_SQL),
 ]
 
 
