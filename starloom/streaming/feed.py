@@ -121,15 +121,26 @@ def earliest_per_key(batch: DataFrame, keys: Sequence[str], order_by: str = "ext
 def drop_seen(rows: DataFrame, seen: DataFrame, keys: Sequence[str], batch_keys: DataFrame | None = None) -> DataFrame:
     """Rows whose key (NULL equal to NULL) is not among the keys of ``seen``.
 
-    Only the stored key columns are read, and only stored keys that occur in this batch
-    (a semi-join against ``batch_keys``, by default the keys of ``rows``) come back to meet
-    the batch rows. Adaptive execution broadcasts the batch keys when their measured size
-    at run time is under the broadcast threshold, so the stored keys are then never
-    shuffled.
+    Only the stored key columns are read, and only within the range of this batch's first
+    key column (a stored key equal to a batch key must lie in it), so Parquet statistics
+    skip stored files and row groups outside the range; when keys grow with arrival time,
+    as sale ids do, a batch reads only recent stored keys. Stored keys that occur in this
+    batch (a semi-join against ``batch_keys``, by default the keys of ``rows``) come back
+    to meet the batch rows. Adaptive execution broadcasts the batch keys when their
+    measured size at run time is under the broadcast threshold, so the stored keys are
+    then never shuffled.
     """
     if batch_keys is None:
         batch_keys = rows.select(*keys)
+    lead = keys[0]
+    low, high, has_null = batch_keys.agg(
+        F.min(lead), F.max(lead), F.max(F.col(lead).isNull().cast("int"))
+    ).first()
     stored = seen.select(*keys)
+    in_range = F.col(lead).between(low, high) if low is not None else F.lit(False)
+    if has_null:
+        in_range = in_range | F.col(lead).isNull()
+    stored = stored.where(in_range)
     already = stored.join(batch_keys, _null_safe_condition(stored, batch_keys, keys), "left_semi")
     return rows.join(already, _null_safe_condition(rows, already, keys), "left_anti")
 
