@@ -24,13 +24,21 @@ def shared_dir(spark: SparkSession) -> str:
 
     When the session names none and runs in local mode, a fresh local folder is set as the
     checkpoint directory. On a cluster an unset directory is an error: jobs that cut lineage
-    or stage output need storage that survives the loss of an executor.
+    or stage output need storage that survives the loss of an executor. A session without a
+    SparkContext (Spark Connect) must name the folder in its configuration.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        if configured:
+            return configured
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
