@@ -59,7 +59,7 @@ def lookup_surrogate_key(
 def lookup_no_match(df: DataFrame, dim: DataFrame, natural_key: str) -> DataFrame:
     """Rows of ``df`` whose natural key is NULL or equals no dimension value exactly."""
     keys = dim.where(F.col(natural_key).isNotNull()).select(natural_key).distinct()
-    return df.join(broadcast_if_small(keys), natural_key, "left_anti")
+    return df.join(broadcast_if_small(keys, bounded_by=dim), natural_key, "left_anti")
 
 
 def update_from_lookup(

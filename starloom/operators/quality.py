@@ -53,7 +53,7 @@ def count_orphans(fact: DataFrame, references: Mapping[str, DataFrame]) -> DataF
     for i, (key, dim) in enumerate(references.items()):
         flag = f"__found_{i}"
         keys = dim.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
-        flagged = flagged.join(broadcast_if_small(keys), key, "left")
+        flagged = flagged.join(broadcast_if_small(keys, bounded_by=dim), key, "left")
         flags.append(flag)
     missing = F.lit(False)
     for flag in flags:
@@ -66,7 +66,7 @@ def check_foreign_keys(fact: DataFrame, references: Mapping[str, DataFrame]) ->
     parts = []
     for key, dim in references.items():
         keys = dim.select(key).where(F.col(key).isNotNull()).distinct()
-        missing = fact.join(broadcast_if_small(keys), key, "left_anti")
+        missing = fact.join(broadcast_if_small(keys, bounded_by=dim), key, "left_anti")
         parts.append(missing.agg(F.count(F.lit(1)).cast("bigint").alias("orphan_rows")).select(
             F.lit(key).alias("key"), "orphan_rows"
         ))
