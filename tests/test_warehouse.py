@@ -137,3 +137,27 @@ def test_approximate_counts_within_five_percent(spark, sf_medium):
     titles = catalog.approx_distinct_titles(spark, sf_medium).collect()[0][0]
     exact_titles = catalog.count_distinct_titles(spark, sf_medium).collect()[0][0]
     assert abs(titles - exact_titles) <= 0.05 * exact_titles
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_fact_rows_and_key_order(spark, data_root, scratch, folder):
+    """Apart from the order among equal transaction ids, the fact is fully determined."""
+    from conftest import assert_same_rows, duck_rows
+
+    from starloom.operators.keys import assign_surrogate_keys
+    from starloom.plans import sales_sql
+    from starloom.plans.star import build_keyed_dimensions, fact_rows
+
+    source = f"{data_root}/{folder}"
+    fact = sales.load_fact_sales(spark, source, f"{scratch}/wh")
+    columns = [c for c in fact.columns if c != "sale_key"]
+    cols, rows = duck_rows(source, sales_sql.STAR_CTES + f"SELECT {', '.join(columns)} FROM fact")
+    assert_same_rows(fact.select(*columns), cols, rows)
+
+    feed = sales.read_feed(spark, source)
+    lines = fact_rows(feed, *build_keyed_dimensions(feed))
+    keyed = assign_surrogate_keys(lines, ["transaction_id"], "sale_key", key_type="bigint", break_ties=True)
+    ids = [r["transaction_id"] for r in keyed.orderBy("sale_key").select("transaction_id").collect()]
+    nulls = sum(1 for i in ids if i is None)
+    assert all(i is None for i in ids[:nulls])
+    assert ids[nulls:] == sorted(ids[nulls:])
