@@ -3,7 +3,8 @@
 Steps run in a fixed order, because it changes the answer: repair every field, then drop
 exact duplicates (rows that differed only in case or blanks now merge), then impute missing
 spend with the mean of what remains, then label missing dates. The mean is a scalar
-subquery, so there is no cross join and nothing passes through the driver.
+subquery over the checkpointed unique rows, so there is no cross join and nothing passes
+through the driver.
 """
 
 from __future__ import annotations
@@ -67,8 +68,13 @@ def deduplicated(raw: DataFrame) -> DataFrame:
 
 
 def clean_customers(raw: DataFrame) -> DataFrame:
-    """The whole cleaning: repair, deduplicate, impute mean spend, label missing dates."""
-    return fill_unknown(impute_mean(deduplicated(raw), "spend"), label=UNKNOWN_DATE)
+    """The whole cleaning: repair, deduplicate, impute mean spend, label missing dates.
+
+    The deduplicated rows are read twice, for the mean and for the output, so they are
+    checkpointed once rather than recomputed by the mean's subquery.
+    """
+    unique = deduplicated(raw).checkpoint(eager=True)
+    return fill_unknown(impute_mean(unique, "spend"), label=UNKNOWN_DATE)
 
 
 def spend_by_city(clean: DataFrame, missing_city: str = "Nan") -> DataFrame:

@@ -246,6 +246,7 @@ def build_fact_sales(
     dim_product: DataFrame,
     dim_customer: DataFrame,
     dim_channel: DataFrame,
+    num_partitions: int | None = None,
 ) -> DataFrame:
     """The sales and inventory fact, ``sale_key`` numbering rows 1..n by transaction id.
 
@@ -253,9 +254,14 @@ def build_fact_sales(
     but fixed order; ties are split across partitions, so a hot id cannot overload a task.
     A kept sale without a date raises ``MissingSaleDateError``: its date key is required.
     The check reads the materialised fact, so it runs before anything is written.
+
+    The fact is range-partitioned into ``num_partitions`` sorted slices for numbering
+    (``spark.sql.shuffle.partitions`` by default); size it so one slice fits a task.
     """
     rows = fact_rows(feed, dim_product, dim_customer, dim_channel)
-    keyed = assign_surrogate_keys(rows, ["transaction_id"], "sale_key", key_type="bigint", break_ties=True)
+    keyed = assign_surrogate_keys(
+        rows, ["transaction_id"], "sale_key", key_type="bigint", num_partitions=num_partitions, break_ties=True
+    )
     fact = keyed.select(*FACT_COLUMNS)
     undated = fact.where(F.col("date_key").isNull()).limit(1).collect()
     if undated:
