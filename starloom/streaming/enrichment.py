@@ -15,6 +15,7 @@ from starloom.operators.lookup import update_from_lookup
 from starloom.plans.star import MANUFACTURER_SHEET, build_dim_product, manufacturer_updates
 from starloom.schemas import MAKER_SHEET, SALES_FEED
 from starloom.session import new_work_dir
+from starloom.sources.warehouse import Warehouse
 from starloom.streaming.feed import as_stream_path, read_batches
 
 UPDATE_SCHEMA = "sku string, manufacturer string"
@@ -62,8 +63,25 @@ def enriched_products(spark: SparkSession, dim_product: DataFrame, root: str) ->
     return update_from_lookup(dim_product, updates, "sku", "manufacturer")
 
 
-def stream_product_enrichment(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the worksheet rows into the product dimension built from the feed."""
-    root = run_enrichment_stream(spark, f"{source_dir.rstrip('/')}/maker_sheet.parquet")
-    feed = spark.read.schema(SALES_FEED).parquet(f"{source_dir.rstrip('/')}/store_transactions.parquet")
-    return enriched_products(spark, build_dim_product(feed), root)
+def apply_streamed_updates(spark: SparkSession, warehouse: Warehouse, root: str) -> DataFrame:
+    """Update the stored product dimension in place with the streamed manufacturers.
+
+    The updated rows are checkpointed before they replace the table, so the write never
+    reads the folder it overwrites. Applying the same updates again changes nothing.
+    """
+    updated = enriched_products(spark, warehouse.read("dim_product"), root).checkpoint(eager=True)
+    warehouse.overwrite("dim_product", updated)
+    return warehouse.read("dim_product")
+
+
+def stream_product_enrichment(
+    spark: SparkSession, source_dir: str, warehouse_root: str | None = None
+) -> DataFrame:
+    """Store the product dimension built from the feed, stream the worksheet rows into
+    manufacturer updates, and apply them to the stored dimension."""
+    source = source_dir.rstrip("/")
+    warehouse = Warehouse(spark, warehouse_root or new_work_dir(spark, "warehouse"))
+    feed = spark.read.schema(SALES_FEED).parquet(f"{source}/store_transactions.parquet")
+    warehouse.overwrite("dim_product", build_dim_product(feed))
+    root = run_enrichment_stream(spark, f"{source}/maker_sheet.parquet")
+    return apply_streamed_updates(spark, warehouse, root)

@@ -99,3 +99,22 @@ def test_a_stream_can_keep_only_some_outputs(spark, sf_small, tmp_path):
     assert not os.path.exists(paths.fact)
     with pytest.raises(ValueError):
         feed.SalesStreamWriter(paths, {"everything"})
+
+
+def test_enrichment_does_not_depend_on_arrival_order(spark, sf_small, tmp_path):
+    from starloom.plans.star import build_dim_product
+    from starloom.sources.warehouse import Warehouse
+
+    sheet = spark.read.parquet(f"{sf_small}/maker_sheet.parquet")
+    landing = tmp_path / "sheet"
+    for i, part in enumerate(reversed(range(3))):
+        sheet.where(F.col("row_no") % 3 == part).coalesce(1).write.parquet(str(landing / f"part_{i}"))
+    root = enrichment.run_enrichment_stream(spark, f"{landing}/*", str(tmp_path / "s"), max_files_per_trigger=1)
+    warehouse = Warehouse(spark, str(tmp_path / "wh"))
+    feed = spark.read.parquet(f"{sf_small}/store_transactions.parquet")
+    warehouse.overwrite("dim_product", build_dim_product(feed))
+    once = enrichment.apply_streamed_updates(spark, warehouse, root).collect()
+    twice = enrichment.apply_streamed_updates(spark, warehouse, root).collect()
+    cols, rows = duck_rows(sf_small, feed_sql.STREAM_PRODUCT_ENRICHMENT_SQL)
+    assert sorted(map(tuple, once)) == sorted(map(tuple, twice))
+    assert_same_rows(warehouse.read("dim_product"), cols, rows)
