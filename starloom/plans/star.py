@@ -328,12 +328,15 @@ def build_keyed_dimensions(feed: DataFrame) -> tuple[DataFrame, DataFrame, DataF
 def build_star(feed: DataFrame, sheet: DataFrame | None = None, worksheet: str = MANUFACTURER_SHEET) -> Star:
     """All four dimensions and the numbered fact from one feed.
 
-    The product dimension is enriched with manufacturers when a worksheet is given.
+    The product dimension is enriched with manufacturers when a worksheet is given. The
+    enrichment changes no key, so it runs alongside the fact's numbering.
     """
     dim_product, dim_customer, dim_channel = build_keyed_dimensions(feed)
-    if sheet is not None:
-        dim_product = enrich_manufacturer(dim_product, sheet, worksheet)
-    fact = build_fact_sales(feed, dim_product, dim_customer, dim_channel)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        fact_job = pool.submit(build_fact_sales, feed, dim_product, dim_customer, dim_channel)
+        if sheet is not None:
+            dim_product = pool.submit(enrich_manufacturer, dim_product, sheet, worksheet).result()
+        fact = fact_job.result()
     return Star(dim_product, dim_customer, dim_channel, build_dim_date(feed), fact)
 
 
