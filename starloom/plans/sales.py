@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.lookup import broadcast_if_small, lookup_table
+from starloom.operators.measures import MEASURE_NAMES, partial_measures, resum_measures
 from starloom.operators.quality import (
     check_hierarchy,
     check_keys,
@@ -34,6 +35,7 @@ from starloom.plans.star import (
     build_star,
     enrich_manufacturer,
     known_skus,
+    manufacturer_updates,
     product_versions,
 )
 from starloom.plans.star import lookup_rejects as find_lookup_rejects
@@ -354,6 +356,26 @@ def materialize_cube(spark: SparkSession, source_dir: str, path: str | None = No
     return cube.store_cube(cube_aggregate(spark, source_dir), path or new_work_dir(spark, "cube"))
 
 
+def sales_by_manufacturer(
+    spark: SparkSession, source_dir: str, worksheet: str = MANUFACTURER_SHEET
+) -> DataFrame:
+    """The cube's nine measures per manufacturer, as the enriched product dimension gives it.
+
+    Every dimension row of a SKU gets the same manufacturer, so facts are aggregated per SKU
+    first and joined to the worksheet's greatest manufacturer per SKU; sales of SKUs the
+    worksheet does not name form one NULL group.
+    """
+    feed = read_feed(spark, source_dir)
+    by_sku = partial_measures(CubeInputs.from_feed(feed).fact, ["sku"])
+    makers = (
+        manufacturer_updates(read_sheet(spark, source_dir), worksheet)
+        .groupBy("sku")
+        .agg(F.max("manufacturer").alias("manufacturer"))
+    )
+    named = by_sku.join(makers, "sku", "left")
+    return named.groupBy("manufacturer").agg(*resum_measures()).select("manufacturer", *MEASURE_NAMES)
+
+
 def month_from_stored_cube(spark: SparkSession, source_dir: str, aggregate_path: str) -> DataFrame:
     """Monthly measures re-summed from a stored cube aggregate and the date dimension."""
     aggregate = spark.read.parquet(aggregate_path)

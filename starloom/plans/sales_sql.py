@@ -320,3 +320,16 @@ WHERE stock_before IS NOT NULL AND stock_after IS NOT NULL AND quantity IS NOT N
   AND stock_after - (stock_before - quantity) <> 0
 GROUP BY sku, transaction_date
 """
+
+SALES_BY_MANUFACTURER_SQL = STAR_CTES + f"""
+, makers AS (
+  SELECT sku, max(manufacturer) AS manufacturer FROM maker_sheet
+  WHERE sheet = 'Fabricantes' AND sku IS NOT NULL AND manufacturer IS NOT NULL GROUP BY sku
+),
+enriched AS (
+  SELECT d.product_key, m.manufacturer FROM dim_product d LEFT JOIN makers m ON d.sku = m.sku
+)
+SELECT e.manufacturer, {MEASURES_FROM_FACT}
+FROM fact f JOIN enriched e ON f.product_key = e.product_key
+GROUP BY e.manufacturer
+"""

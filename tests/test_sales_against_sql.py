@@ -40,6 +40,7 @@ CASES = [
     ("late_arrivals_by_day", sales.late_arrivals_by_day, sql.LATE_ARRIVALS_BY_DAY_SQL),
     ("refresh_warehouse", sales.refresh_warehouse, sql.REFRESH_WAREHOUSE_SQL),
     ("stock_mismatches_by_day", sales.stock_mismatches_by_day, sql.STOCK_MISMATCHES_BY_DAY_SQL),
+    ("sales_by_manufacturer", sales.sales_by_manufacturer, sql.SALES_BY_MANUFACTURER_SQL),
 ]
 
 
