@@ -108,14 +108,14 @@ def _null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str])
 def earliest_per_key(batch: DataFrame, keys: Sequence[str], order_by: str = "extracted_at") -> DataFrame:
     """The earliest row of each key (NULL equal to NULL), chosen by ``order_by``.
 
-    ``min_by`` is combined map-side, so a key holding many rows is reduced in every task
-    before the shuffle.
+    Rows of one key that tie on ``order_by`` yet differ are settled by the whole row
+    (column by column in table order, NULL first), so the choice never depends on how the
+    rows were partitioned and a rerun keeps the same row. The minimum is combined
+    map-side, so a key holding many rows is reduced in every task before the shuffle.
     """
-    return (
-        batch.groupBy(*keys)
-        .agg(F.min_by(F.struct(*batch.columns), F.col(order_by)).alias("__row"))
-        .select("__row.*")
-    )
+    columns = batch.columns
+    ranked = F.struct(F.col(order_by).alias("__order"), *[F.col(c) for c in columns])
+    return batch.groupBy(*keys).agg(F.min(ranked).alias("__row")).select(*[F.col(f"__row.{c}") for c in columns])
 
 
 def drop_seen(rows: DataFrame, seen: DataFrame, keys: Sequence[str], batch_keys: DataFrame | None = None) -> DataFrame:

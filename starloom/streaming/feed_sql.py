@@ -1,9 +1,8 @@
 """Reference SQL (DuckDB dialect) for the final state of the streaming jobs.
 
 Each states what the stream has produced once every feed row has arrived. Where an id's
-earliest rows tie on ``extracted_at`` yet differ, the stream may keep either; these texts
-keep the smallest by a total order and so state the result exactly only for feeds without
-such ties.
+earliest rows tie on ``extracted_at`` yet differ, the stream keeps the smallest row (columns
+in table order, NULL first), and so do these texts.
 """
 
 from __future__ import annotations
@@ -13,7 +12,13 @@ from starloom.plans.sales_sql import ENRICH_PRODUCT_MANUFACTURER_SQL
 FIRST_ARRIVALS_CTE = """
 first AS (
   SELECT * FROM store_transactions WHERE transaction_id IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY extracted_at) = 1
+  QUALIFY row_number() OVER (
+    PARTITION BY transaction_id
+    ORDER BY extracted_at, transaction_id NULLS FIRST, transaction_date NULLS FIRST, customer_id NULLS FIRST,
+             customer_name NULLS FIRST, segment NULLS FIRST, department NULLS FIRST, municipality NULLS FIRST,
+             channel NULLS FIRST, sku NULLS FIRST, product_name NULLS FIRST, brand NULLS FIRST, category NULLS FIRST,
+             subcategory NULLS FIRST, quantity NULLS FIRST, stock_before NULLS FIRST, stock_after NULLS FIRST,
+             unit_price NULLS FIRST, unit_cost NULLS FIRST, extracted_at NULLS FIRST) = 1
 ),
 kept AS (
   SELECT * FROM first

@@ -74,8 +74,12 @@ def test_replayed_batch_is_idempotent(spark, sf_small, tmp_path):
 
 
 def test_odd_feed_keeps_one_row_per_id(spark, odd_dir, tmp_path):
-    """With tied, differing earliest rows only the choice is open: one row per id remains."""
+    """Tied, differing earliest rows are settled by the whole row, so even the odd feed's
+    results are fully determined; one row per id remains."""
     paths = feed.run_sales_stream(spark, f"{odd_dir}/store_transactions.parquet", str(tmp_path / "s"))
+    for _, view, reference in STREAM_CASES:
+        cols, rows = duck_rows(odd_dir, reference)
+        assert_same_rows(view(spark, paths), cols, rows)
     dedup = feed.deduplicated_feed(spark, paths)
     ids = dedup.where(F.col("transaction_id").isNotNull())
     assert ids.count() == ids.select("transaction_id").distinct().count()
