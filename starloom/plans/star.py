@@ -250,8 +250,10 @@ def build_fact_sales(
 ) -> DataFrame:
     """The sales and inventory fact, ``sale_key`` numbering rows 1..n by transaction id.
 
-    Rows sharing a transaction id (re-sent or repeated sales) are numbered in an arbitrary
-    but fixed order; ties are split across partitions, so a hot id cannot overload a task.
+    Rows sharing a transaction id (re-sent or repeated sales) are numbered in the order of
+    their other fact columns (NULL first), so the keys never depend on partitioning; exact
+    copies are interchangeable, and a row identity splits them across partitions so a hot
+    id or a large group of copies cannot overload a task.
     A kept sale without a date raises ``MissingSaleDateError``: its date key is required.
     The check reads the materialised fact, so it runs before anything is written.
 
@@ -259,8 +261,9 @@ def build_fact_sales(
     (``spark.sql.shuffle.partitions`` by default); size it so one slice fits a task.
     """
     rows = fact_rows(feed, dim_product, dim_customer, dim_channel)
+    order = ["transaction_id", *[c for c in FACT_COLUMNS if c != "sale_key"]]
     keyed = assign_surrogate_keys(
-        rows, ["transaction_id"], "sale_key", key_type="bigint", num_partitions=num_partitions, break_ties=True
+        rows, order, "sale_key", key_type="bigint", num_partitions=num_partitions, break_ties=True
     )
     fact = keyed.select(*FACT_COLUMNS)
     undated = fact.where(F.col("date_key").isNull()).limit(1).collect()

@@ -41,13 +41,15 @@ CASES = [
     ("refresh_warehouse", sales.refresh_warehouse, sql.REFRESH_WAREHOUSE_SQL),
     ("stock_mismatches_by_day", sales.stock_mismatches_by_day, sql.STOCK_MISMATCHES_BY_DAY_SQL),
     ("sales_by_manufacturer", sales.sales_by_manufacturer, sql.SALES_BY_MANUFACTURER_SQL),
+    ("load_fact_sales", sales.load_fact_sales, sql.LOAD_FACT_SALES_SQL),
+    ("write_fact_clustered", sales.write_fact_clustered, sql.WRITE_FACT_CLUSTERED_SQL),
 ]
 
 
 @pytest.mark.parametrize("name,job,reference", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_job_matches_sql(spark, data_root, name, job, reference, folder):
-    if folder == "odd" and name == "refresh_warehouse":
+    if folder == "odd" and name in ("refresh_warehouse", "load_fact_sales", "write_fact_clustered"):
         pytest.skip("the odd tables hold kept sales without a date; see test_refresh_refuses_undated_sales")
     source = f"{data_root}/{folder}"
     cols, rows = duck_rows(source, reference)

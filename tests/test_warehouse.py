@@ -68,11 +68,11 @@ def test_refresh_is_repeatable_and_checked(spark, sf_small, scratch):
     root = f"{scratch}/wh"
     first = {r["table_name"]: r["row_count"] for r in sales.refresh_warehouse(spark, sf_small, root).collect()}
     wh = Warehouse(spark, root)
-    snapshot = {t: sorted(map(tuple, wh.read(t).drop("sale_key").collect())) for t in first}
+    snapshot = {t: sorted(map(tuple, wh.read(t).collect())) for t in first}
     second = {r["table_name"]: r["row_count"] for r in sales.refresh_warehouse(spark, sf_small, root).collect()}
     assert first == second
     for t, rows in snapshot.items():
-        assert sorted(map(tuple, wh.read(t).drop("sale_key").collect())) == rows
+        assert sorted(map(tuple, wh.read(t).collect())) == rows, t
     card = sales.warehouse_integrity_scorecard(spark, root).collect()
     assert all(r["duplicate_keys"] == 0 and r["null_required"] == 0 for r in card)
     assert [r["orphan_rows"] for r in card if r["table_name"] == "fact_sales"] == [0]
