@@ -280,22 +280,25 @@ def cube_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def cube_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
     """The nine measures per channel key, with the channel."""
     feed = read_feed(spark, source_dir)
-    keys = lookup_table(build_dim_channel(feed), "channel", "channel_key")
-    return cube.cube_by_key(CubeInputs.from_feed(feed).fact, "channel", keys, "channel_key", "channel")
+    dim = build_dim_channel(feed)
+    keys = lookup_table(dim, "channel", "channel_key")
+    return cube.cube_by_key(CubeInputs.from_feed(feed).fact, "channel", keys, "channel_key", "channel", dim)
 
 
 def cube_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """The nine measures per customer key (the lowest key of each customer id)."""
     feed = read_feed(spark, source_dir)
-    keys = lookup_table(build_dim_customer(feed), "customer_id", "customer_key")
-    return cube.cube_by_key(CubeInputs.from_feed(feed).fact, "customer_id", keys, "customer_key", "customer_id")
+    dim = build_dim_customer(feed)
+    keys = lookup_table(dim, "customer_id", "customer_key")
+    return cube.cube_by_key(CubeInputs.from_feed(feed).fact, "customer_id", keys, "customer_key", "customer_id", dim)
 
 
 def cube_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """The nine measures per product key (the lowest key of each SKU), with the SKU."""
     feed = read_feed(spark, source_dir)
-    keys = lookup_table(build_dim_product(feed), "sku", "product_key")
-    return cube.cube_by_key(CubeInputs.from_feed(feed).fact, "sku", keys, "product_key", "sku")
+    dim = build_dim_product(feed)
+    keys = lookup_table(dim, "sku", "product_key")
+    return cube.cube_by_key(CubeInputs.from_feed(feed).fact, "sku", keys, "product_key", "sku", dim)
 
 
 def cube_by_date(spark: SparkSession, source_dir: str) -> DataFrame:
