@@ -66,3 +66,10 @@ def test_read_title_csv_keeps_quoted_commas(spark, tmp_path):
     fact = catalog.clean_titles(catalog.read_title_csv(spark, str(tmp_path / "t.csv"))).collect()
     assert tuple(fact[0]) == ("t1", "Movie", "Río, Tierra", "Valdoria, Kelvaria", None, "PG-13", 95, None)
     assert tuple(fact[1]) == ("t2", "TV Show", "Mar", None, None, "TV-MA", None, 3)
+
+
+def test_customer_csv_with_other_columns_fails(spark, tmp_path):
+    # Made-up file for the test: the second column is misnamed.
+    path = _write(tmp_path / "c.csv", "customer_id,nombre,gender,signup_date,spend,city,category\n1,a,m,,1,x,y\n")
+    with pytest.raises(Exception):
+        customers.read_customer_csv(spark, path).collect()

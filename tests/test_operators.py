@@ -180,3 +180,9 @@ def test_cube_cross_dimensions_covers_every_level_pair(spark):
     assert rows[(2026, None, None, False, True, False)] == 3
     assert rows[(None, None, "A", True, True, False)] == 3
     assert len(rows) == 1 + 2 + 2 + 2 + 3 + 3
+
+
+def test_conform_strings_counts_characters_not_bytes(spark):
+    df = spark.createDataFrame([("á" * 100,), ("á" * 101,), ("€" * 100,)], "manufacturer string")
+    got = [(r["value"][:1], len(r["value"]), r["problem"]) for r in conform_strings(df, {"manufacturer": 100}, "s").collect()]
+    assert got == [("á", 101, "length")]
