@@ -8,10 +8,10 @@ folder: nothing is lost and nothing is counted twice.
 
 First arrivals are exact. Inside a batch the earliest row of each key is chosen with an
 aggregate (the minimum of the row led by ``extracted_at``, so ties are settled by the whole
-row; it is combined map-side, so a hot key never lands in one task whole). Keys already emitted by earlier batches are found by a semi-join of the
-stored keys against this batch's keys; adaptive execution broadcasts the batch side only
-when its measured size is under the threshold, and the stored side is pruned to the key
-column.
+row; it is combined map-side, so a hot key never lands in one task whole). Keys already
+emitted by earlier batches are found by a semi-join of the stored keys against this
+batch's keys; adaptive execution broadcasts the batch side only when its measured size is
+under the threshold, and the stored side is pruned to the key column.
 
 Aggregates (units and revenue per category or per sale day and channel) are kept as one
 partial row per group and batch, and read by summing the partials, so a late row changes
