@@ -6,7 +6,7 @@ instead of one per entry, which keeps shuffles near the size of the entries them
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +24,28 @@ def packed_schema(kinds: Mapping[str, type]) -> str:
     return ", ".join(["part int", *(f"`{name}` binary" for name in kinds)])
 
 
-def deal(part: np.ndarray, columns: Mapping[str, np.ndarray], kinds: Mapping[str, type]) -> pa.RecordBatch:
-    """One row per receiving task, holding the entries for it column by column."""
+def deal(
+    part: np.ndarray,
+    columns: Mapping[str, np.ndarray],
+    kinds: Mapping[str, type],
+    lists: Mapping[str, Sequence[np.ndarray]] | None = None,
+) -> pa.RecordBatch:
+    """One row per receiving task, holding the entries for it column by column.
+
+    ``lists`` adds columns in which an entry is an array of any length; they arrive end to end,
+    so another column has to tell the lengths.
+    """
     order = np.argsort(part, kind="stable")
     part = part[order]
     bounds = np.append(run_starts(part), len(part))
     arrays = [pa.array(part[bounds[:-1]].astype(np.int32))]
     for name, kind in kinds.items():
         arrays.append(sliced_bytes(columns[name][order].astype(kind, copy=False), bounds))
-    return pa.RecordBatch.from_arrays(arrays, names=["part", *kinds])
+    for values in (lists or {}).values():
+        ordered = [values[i] for i in order]
+        ends = np.concatenate(([0], np.cumsum([len(x) for x in ordered])))
+        arrays.append(sliced_bytes(np.concatenate(ordered), ends[bounds]))
+    return pa.RecordBatch.from_arrays(arrays, names=["part", *kinds, *(lists or {})])
 
 
 def sliced_bytes(values: np.ndarray, bounds: np.ndarray) -> pa.Array:

@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from starloom.llm.documents import identified, row_id, task_count, text_check, without
 from starloom.llm.packing import deal, gather, packed_schema, part_of, sliced_bytes
-from starloom.llm.textbytes import SLICE_BYTES, RollingHash, covered, run_starts, text_buffer, text_slices
+from starloom.llm.textbytes import SLICE_BYTES, RollingHash, covered, mix, run_starts, text_buffer, text_slices
 from starloom.session import shared_dir
 
 _POSITION_BITS = 23
@@ -96,6 +96,11 @@ def _stretches(roller: RollingHash, data: np.ndarray, offsets: np.ndarray, lengt
     return {k: np.concatenate(v) if v else np.zeros(0, np.int64) for k, v in found.items()}
 
 
+def _part_of_seed(seeds: np.ndarray, parts: int) -> np.ndarray:
+    """The task of each seed. Seeds are minima, so their leading bits are mixed anew."""
+    return part_of(mix(seeds ^ np.uint64(0x5851F42D4C957F2D)), parts)
+
+
 def _send_stretches(length: int, seed_bytes: int, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         roller = RollingHash()
@@ -113,7 +118,7 @@ def _send_stretches(length: int, seed_bytes: int, parts: int) -> Callable[[Itera
             state[order] = np.repeat(np.where(sizes > 1, 2, 0), sizes)
             state[order[runs[sizes > 1]]] = 1
             found["state"] = state
-            yield deal(part_of(found["seed"], parts), found, _STRETCHES)
+            yield deal(_part_of_seed(found["seed"], parts), found, _STRETCHES)
 
     return run
 
@@ -159,7 +164,7 @@ def _judge_stretches(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
         mixed = np.repeat((per_group > 1) & np.logical_or.reduceat(~many, groups), per_group)
         unsure[at[classes[mixed & ~many]]] = True
         compared[at[classes[mixed & many]]] = True
-        part = part_of(found["seed"], parts)
+        part = _part_of_seed(found["seed"], parts)
         yield from _by_document(found, part, repeated=repeated, unsure=unsure, compared=compared)
 
     return run
@@ -187,12 +192,7 @@ def _send_windows(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
             if not runs:
                 continue
             columns = dict(zip(("part", *_RANGES), (np.array(c) for c in zip(*runs, strict=True)), strict=True))
-            order = np.argsort(columns["part"], kind="stable")
-            dealt = deal(columns["part"], columns, _RANGES)
-            part, sizes = columns["part"][order], columns["size"][order]
-            ends = np.concatenate(([0], np.cumsum(sizes)))[np.append(run_starts(part), len(part))]
-            windows = sliced_bytes(np.concatenate([hashes[i] for i in order]), ends)
-            yield pa.RecordBatch.from_arrays([*dealt.columns, windows], names=["part", *_RANGES, "windows"])
+            yield deal(columns["part"], columns, _RANGES, {"windows": hashes})
 
     return run
 

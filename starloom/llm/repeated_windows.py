@@ -22,12 +22,16 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from starloom.llm.documents import identified, row_id, task_count, text_check, without
+from starloom.llm.packing import deal, gather, packed_schema, part_of, sliced_bytes
 from starloom.llm.textbytes import RollingHash, covered, mix, run_starts, text_buffer, text_slices, word_bounds
 
 #: Bytes of a window's hash that travel; the task it goes to adds its leading bits.
 _SENT_BYTES = 7
+_PACKED_ARROW = pa.schema([("part", pa.int32()), *((n, pa.binary()) for n in ("ids", "checks", "counts", "known", "hashes"))])
 _PACKED = "part int, ids binary, checks binary, counts binary, known binary, hashes binary"
-_FOUND = "__id long, __check int, part int, repeated binary"
+#: An answer: for one document and one task, a bit for each of its windows judged there.
+_ANSWERS = {"id": np.int64, "check": np.int32, "judge": np.int32, "size": np.int32}
+_FOUND = "__id long, __check int, parts binary, sizes binary, bits binary"
 
 
 def _window_hashes(words: np.ndarray, first_word: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -43,10 +47,6 @@ def _window_hashes(words: np.ndarray, first_word: np.ndarray, window: int) -> tu
     return mix(rolled[before + np.arange(len(before))]), counts
 
 
-def _part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
-    return (((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.uint16 if parts < 65536 else np.int64)
-
-
 def _batch_windows(roller: RollingHash, data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for a, b in text_slices(offsets):
@@ -82,7 +82,7 @@ def _send(window: int, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
                 continue
             doc = np.repeat(np.arange(len(ids), dtype=np.int32), counts)
             known = _repeats_of_smaller(hashes, ids[doc])
-            part = _part_of(hashes, parts)
+            part = part_of(hashes, parts)
             order = np.argsort(part, kind="stable")
             part, doc, known = part[order], doc[order], known[order]
             sent = hashes[order].view(np.uint8).reshape(-1, 8)[:, :_SENT_BYTES]
@@ -99,18 +99,13 @@ def _send(window: int, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
                     "known": np.packbits(known[a:b]).tobytes(),
                     "hashes": sent[a:b][~known[a:b]].tobytes(),
                 })
-            yield pa.RecordBatch.from_pylist(rows, _arrow_schema(_PACKED))
+            yield pa.RecordBatch.from_pylist(rows, _PACKED_ARROW)
 
     return run
 
 
-def _arrow_schema(ddl: str) -> pa.Schema:
-    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
-    return pa.schema([(n, kinds[k]) for n, k in (f.split() for f in ddl.split(", "))])
-
-
-def _decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Judge all windows of one task; returns a bit per window for documents with repeats."""
+def _decide(batches: Iterator[pa.RecordBatch], of_parts: int) -> Iterator[pa.RecordBatch]:
+    """Judge all windows of one task; answers with a bit per window of documents with repeats."""
     ids, checks, counts, known, hashes, parts = [], [], [], [], [], []
     for batch in batches:
         for row in batch.to_pylist():
@@ -132,30 +127,51 @@ def _decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     repeated[open_] = _repeats_of_smaller(np.concatenate(hashes), np.repeat(ids, counts)[open_])
     ends = np.cumsum(counts)
     found = np.flatnonzero(np.add.reduceat(repeated, ends - counts, dtype=np.int64))
-    for some in np.array_split(found, len(found) // 20_000 + 1):
+    if len(found):
+        bits = [np.packbits(repeated[ends[i] - counts[i] : ends[i]]) for i in found]
+        columns = {"id": ids[found], "check": checks[found], "judge": parts[found], "size": np.array([len(x) for x in bits])}
+        yield deal(part_of(mix(ids[found].astype(np.uint64)), of_parts), columns, _ANSWERS, {"bits": bits})
+
+
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bring the answers on each document together in one row."""
+    answers = gather(batches, _ANSWERS | {"bits": np.uint8})
+    if not len(answers["id"]):
+        return
+    order = np.lexsort((answers["check"], answers["id"]))
+    ends = np.cumsum(answers["size"], dtype=np.int64)
+    ids, checks = answers["id"][order], answers["check"][order]
+    firsts = np.flatnonzero(np.concatenate(([True], (ids[1:] != ids[:-1]) | (checks[1:] != checks[:-1]))))
+    for some in np.array_split(np.arange(len(firsts)), len(firsts) // 5_000 + 1):
+        low, high = firsts[some[0]], firsts[some[-1] + 1] if some[-1] + 1 < len(firsts) else len(order)
+        mine, bounds = order[low:high], np.append(firsts[some], high) - low
+        sizes = answers["size"][mine]
+        bits = np.concatenate([answers["bits"][ends[i] - answers["size"][i] : ends[i]] for i in mine])
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(ids[some]),
-                pa.array(checks[some]),
-                pa.array(parts[some]),
-                pa.array([np.packbits(repeated[ends[i] - counts[i] : ends[i]]).tobytes() for i in some], pa.binary()),
+                pa.array(ids[firsts[some]]),
+                pa.array(checks[firsts[some]]),
+                sliced_bytes(answers["judge"][mine], bounds),
+                sliced_bytes(sizes, bounds),
+                sliced_bytes(bits, np.concatenate(([0], np.cumsum(sizes)))[bounds]),
             ],
-            schema=_arrow_schema(_FOUND),
+            names=["__id", "__check", "parts", "sizes", "bits"],
         )
 
 
-def _repeated_words(roller: RollingHash, text: np.ndarray, found: list[dict], window: int, parts: int) -> tuple:
+def _repeated_words(roller: RollingHash, text: np.ndarray, found: dict, window: int, parts: int) -> tuple:
     """Word spans to remove from one text, as byte intervals and as word intervals."""
     starts, ends, first_word = word_bounds(text, np.array([0, len(text)]))
     words = roller.spans(roller.prefixes(text), starts, ends)
     hashes, _ = _window_hashes(words, first_word, window)
-    part = _part_of(hashes, parts)
+    part = part_of(hashes, parts)
     order = np.argsort(part, kind="stable")
     part, flags = part[order], np.zeros(len(hashes), bool)
-    asked = np.array([f["part"] for f in found])
+    asked, sizes = (np.frombuffer(found[k], np.int32) for k in ("parts", "sizes"))
+    bits, at = np.frombuffer(found["bits"], np.uint8), np.concatenate(([0], np.cumsum(sizes)))
     lows, highs = np.searchsorted(part, asked), np.searchsorted(part, asked, "right")
-    for f, low, high in zip(found, lows, highs, strict=True):
-        flags[order[low:high]] |= np.unpackbits(np.frombuffer(f["repeated"], np.uint8), count=int(high - low)).view(bool)
+    for i, (low, high) in enumerate(zip(lows, highs, strict=True)):
+        flags[order[low:high]] |= np.unpackbits(bits[at[i] : at[i + 1]], count=int(high - low)).view(bool)
     at = np.flatnonzero(flags)
     first, last = covered(at, at + window)
     return starts[first], ends[last - 1], first, last
@@ -210,9 +226,10 @@ def remove_repeated_windows(
     sent = identified(docs, id_column, text_column).mapInArrow(_send(window, parts), _PACKED)
     found = (
         sent.repartitionById(parts, F.col("part"))
-        .mapInArrow(_decide, _FOUND)
-        .groupBy("__id", "__check")
-        .agg(F.collect_list(F.struct("part", "repeated")).alias("__found"))
+        .mapInArrow(lambda batches: _decide(batches, parts), packed_schema({**_ANSWERS, "bits": np.uint8}))
+        .repartitionById(parts, F.col("part"))
+        .mapInArrow(_by_document, _FOUND)
+        .select("__id", "__check", F.struct("parts", "sizes", "bits").alias("__found"))
     )
     names = docs.columns
     keyed = docs.withColumns({"__id": row_id(id_column), "__check": text_check(text_column)})
