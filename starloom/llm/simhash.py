@@ -84,7 +84,7 @@ def _block_keys(max_bits: int, parts: int) -> Callable[[Iterator[pa.RecordBatch]
     return run
 
 
-def _roots(parent: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+def roots_of(parent: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     up = parent[nodes]
     while len(up) and (parent[up] != up).any():
         up = parent[up]
@@ -94,7 +94,7 @@ def _roots(parent: np.ndarray, nodes: np.ndarray) -> np.ndarray:
 def unite(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
     """Merge the sets of a[i] and b[i] for every i, in a forest that ``parent`` holds."""
     while len(a):
-        a, b = _roots(parent, a), _roots(parent, b)
+        a, b = roots_of(parent, a), roots_of(parent, b)
         apart = a != b
         a, b = a[apart], b[apart]
         parent[np.maximum(a, b)] = np.minimum(a, b)
@@ -121,7 +121,7 @@ def _link(max_bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
                 left = left[np.abs(table[left + step, pivot] - table[left, pivot]) <= max_bits]
             left = left[np.bitwise_count(prints[left] ^ prints[left + step]) <= max_bits]
             unite(parent, left, left + step)
-        roots = _roots(parent, np.arange(len(key)))
+        roots = roots_of(parent, np.arange(len(key)))
         linked = np.flatnonzero(roots != np.arange(len(key)))
         pairs = np.unique(np.stack([prints[linked], prints[roots[linked]]], axis=1), axis=0).view(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
