@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.documents import without
 from starloom.operators.keys import assign_surrogate_keys
+from starloom.operators.lookup import broadcast_if_small
 from starloom.session import shared_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -91,7 +92,7 @@ def mix_sources(
     )
     plan = targets.join(border, F.col("__source").eqNullSafe(F.col("__of")), "left").drop("__of", "weight").checkpoint()
 
-    planned = sized.join(plan, source.eqNullSafe(F.col("__source")), "left")
+    planned = sized.join(broadcast_if_small(plan), source.eqNullSafe(F.col("__source")), "left")
     at_border = F.coalesce(F.col("__slice") == F.col("__border"), F.lit(False))
     position = Window.partitionBy("__source").orderBy(order, f"`{id_column}`", f"`{text_column}`")
     used = F.sum("size").over(position.rowsBetween(Window.unboundedPreceding, -1))
