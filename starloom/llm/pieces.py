@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -70,19 +70,30 @@ def load_pieces(model_file: str, ranked: bool = True) -> Pieces:
 
 
 def best_path(word: str, pieces: Pieces, longest: int) -> list[int]:
-    """Ids of the best-scoring segmentation of a word; ties go to the larger ids in order."""
-    best: list[tuple[float, list[int]]] = [(0.0, [])]
+    """Ids of the best-scoring segmentation of a word; of equal paths, that with the shorter last
+    piece."""
+    piece = pieces.scores.get
+    scores, steps = [0.0], [(0, (0,))]
     for end in range(1, len(word) + 1):
-        paths = []
+        best = -math.inf
         for start in range(max(0, end - longest), end):
-            found = pieces.scores.get(word[start:end])
-            if found:
-                paths.append((best[start][0] + found[1], best[start][1] + [found[0]]))
+            found = piece(word[start:end])
+            if found is not None:
+                score, ids = scores[start] + found[1], found[:1]
             elif start == end - 1:
-                ids = [pieces.byte_ids[b] for b in word[start:end].encode()]
-                paths.append((best[start][0] + _BYTE_SCORE * len(ids), best[start][1] + ids))
-        best.append(max(paths))
-    return best[-1][1]
+                ids = tuple(pieces.byte_ids[b] for b in word[start:end].encode())
+                score = scores[start] + _BYTE_SCORE * len(ids)
+            else:
+                continue
+            if score >= best:
+                best, step = score, (start, ids)
+        scores.append(best)
+        steps.append(step)
+    path, at = [], len(word)
+    while at:
+        at, ids = steps[at]
+        path.append(ids)
+    return [i for ids in reversed(path) for i in ids]
 
 
 def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
@@ -113,11 +124,12 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     def extend(best: Column, end: Column) -> Column:
         def path(edge: Column) -> Column:
             before = F.get(best, edge["start"])
-            return F.struct((before["score"] + edge["score"]).alias("score"), F.concat(before["ids"], edge["ids"]).alias("ids"))
+            ids = F.concat(before["ids"], edge["ids"])
+            return F.struct((before["score"] + edge["score"]).alias("score"), edge["start"].alias("start"), ids.alias("ids"))
 
         return F.array_append(best, F.array_max(F.transform(F.filter("edges", lambda e: e["end"] == end), path)))
 
-    origin = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")))
+    origin = F.array(F.struct(F.lit(0.0).alias("score"), F.lit(0).alias("start"), F.array().cast("array<int>").alias("ids")))
     folded = F.aggregate(F.sequence(F.lit(1), F.length("word")), origin, extend, lambda best: F.element_at(best, -1)["ids"])
     return lattice.select("word", folded.alias("ids"))
 
@@ -151,7 +163,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     roller = RollingHash()
     for batch in batches:
         data, offsets = text_buffer(batch.column(0))
-        for a, b in text_slices(offsets, 8 << 20):
+        for a, b in text_slices(offsets):
             text, starts, _ = _words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
             hashes = roller.spans(roller.prefixes(text), starts[:-1], starts[1:])
             order = np.argsort(hashes)
@@ -228,7 +240,7 @@ def _encode_texts(data: np.ndarray, offsets: np.ndarray, roller: RollingHash, kn
     return _spread(first[of], sizes, ids), np.diff(per_text)
 
 
-def encode_pieces(docs: DataFrame, pieces: Pieces, max_words: int = 1_000_000, text_column: str = "text", ids_column: str = "pieces") -> DataFrame:
+def encode_pieces(docs: DataFrame, pieces: Pieces, max_words: int = 250_000, text_column: str = "text", ids_column: str = "pieces") -> DataFrame:
     """``docs`` with the piece ids of each text; ``decode_pieces`` gives back exactly the text.
 
     Characters without a piece become byte pieces. Null and empty texts have no ids. A column
@@ -245,7 +257,7 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, max_words: int = 1_000_000, t
         longest = table.longest
         for batch in batches:
             data, offsets = text_buffer(batch.column(text_index))
-            for a, b in text_slices(offsets, 8 << 20):
+            for a, b in text_slices(offsets):
                 part = data[offsets[a] : offsets[b]]
                 ids, sizes = _encode_texts(part, offsets[a : b + 1] - offsets[a], roller, known, table, longest)
                 ends = pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32))
@@ -255,14 +267,6 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, max_words: int = 1_000_000, t
     return docs.mapInArrow(run, schema)
 
 
-def _decoder(contents: list[bytes]) -> Callable[[list[int]], str]:
-    def text(ids: list[int]) -> str:
-        known = [contents[i] for i in ids if 0 <= i < len(contents)]
-        return b"".join(known).decode(errors="replace").removeprefix(" ")
-
-    return text
-
-
 def decode_pieces(encoded: DataFrame, pieces: Pieces, ids_column: str = "pieces", text_column: str = "decoded") -> DataFrame:
     """``encoded`` with the text that its piece ids stand for.
 
@@ -271,16 +275,19 @@ def decode_pieces(encoded: DataFrame, pieces: Pieces, ids_column: str = "pieces"
     """
     encoded = without(encoded, text_column)
     schema = T.StructType([*encoded.schema.fields, T.StructField(text_column, T.StringType())])
-    names, at, contents = to_arrow_schema(schema).names, encoded.columns.index(ids_column), pieces.contents
+    names, at, contents = to_arrow_schema(schema).names, encoded.columns.index(ids_column), [*pieces.contents, b""]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text = _decoder(contents)
+        content, nothing = contents.__getitem__, len(contents) - 1
         for whole in batches:
             for low in range(0, len(whole), 1000):
                 batch = whole.slice(low, 1000)
-                ids = (x.values.fill_null(-1).to_numpy().tolist() if x.is_valid else [] for x in batch.column(at))
-                texts = pa.array([text(x) for x in ids], pa.string())
-                yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=names)
+                texts = []
+                for row in batch.column(at):
+                    ids = row.values.fill_null(-1).to_numpy() if row.is_valid else np.zeros(0, np.int32)
+                    known = np.where((ids < 0) | (ids > nothing), nothing, ids).tolist()
+                    texts.append(b"".join(map(content, known)).decode(errors="replace").removeprefix(" "))
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=names)
 
     return encoded.mapInArrow(run, schema)
 

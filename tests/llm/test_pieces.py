@@ -38,21 +38,22 @@ def test_lattice_finds_the_best_of_all_segmentations(spark):
     words = ["".join(w) for n in range(1, 6) for w in itertools.product("ab", repeat=n)] + [" abab", "aéb", "b€", " "]
 
     def paths(word: str):
+        """Score, starts of the pieces from the last one on, and ids of every segmentation."""
         if not word:
-            yield 0.0, []
-        for n in range(1, len(word) + 1):
-            here = word[:n]
+            yield 0.0, [], []
+        for start in range(len(word)):
+            here = word[start:]
             if here in scores:
                 step = (scores[here][1], [scores[here][0]])
-            elif n == 1:
+            elif len(here) == 1:
                 step = (-25.0 * len(here.encode()), [100 + b for b in here.encode()])
             else:
                 continue
-            for score, ids in paths(word[n:]):
-                yield step[0] + score, step[1] + ids
+            for score, starts, ids in paths(word[:start]):
+                yield score + step[0], [start, *starts], ids + step[1]
 
     found = {r.word: r.ids for r in encode_words(spark.createDataFrame([(w,) for w in words], "word string"), table).collect()}
-    want = {w: max(paths(w))[1] for w in words}
+    want = {w: max(paths(w))[2] for w in words}
     assert found == want == {w: best_path(w, table, 3) for w in words}
 
 
