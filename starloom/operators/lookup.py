@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.session import shared_dir
+
 #: Largest lookup table (rows) shipped whole to every executor. A row is a natural key of
 #: at most a few dozen characters and a key, so this stays near a hundred megabytes.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -21,13 +23,19 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def broadcast_if_small(
     df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT, bounded_by: DataFrame | None = None
 ) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``row_limit`` rows, else leave it as is.
+    """Mark ``df`` for broadcast when it has at most ``row_limit`` rows, else materialise it.
+
+    Adaptive execution splits a hot key's partition only if no aggregate stands between the
+    join and its shuffle, so a larger table is checkpointed before it is joined.
 
     ``bounded_by`` is a cheaper DataFrame with at least as many rows (for a lookup table,
     the materialised dimension it is reduced from); its count is used instead.
     """
     rows = (bounded_by if bounded_by is not None else df).count()
-    return F.broadcast(df) if rows <= row_limit else df
+    if rows <= row_limit:
+        return F.broadcast(df)
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def lookup_table(dim: DataFrame, natural_key: str, key: str) -> DataFrame:

@@ -17,6 +17,7 @@ from starloom.functions.parsing import parse_decimal_comma, parse_mixed_dates
 from starloom.functions.text import normalize_text
 from starloom.operators.cleaning import distinct_rows, fill_unknown, impute_mean, null_missing_tokens
 from starloom.schemas import CUSTOMER_FILE_COLUMNS
+from starloom.session import shared_dir
 from starloom.sources.files import read_csv_typed, scan_csv_with_tokens, sink_csv
 
 CUSTOMER_TABLE = "shopper_file"
@@ -73,6 +74,7 @@ def clean_customers(raw: DataFrame) -> DataFrame:
     The deduplicated rows are read twice, for the mean and for the output, so they are
     checkpointed once rather than recomputed by the mean's subquery.
     """
+    shared_dir(raw.sparkSession)
     unique = deduplicated(raw).checkpoint(eager=True)
     return fill_unknown(impute_mean(unique, "spend"), label=UNKNOWN_DATE)
 

@@ -8,7 +8,6 @@ to a warehouse root; when none is given a fresh folder under ``spark.checkpoint.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,13 +127,11 @@ def enrich_product_manufacturer(
 ) -> DataFrame:
     """Write the product dimension, then update its manufacturers from the worksheet.
 
-    The updated table is computed from the stored one and checkpointed before it replaces
-    it, so the write never reads the folder it overwrites.
+    The table is published once, with its manufacturers.
     """
     wh = _warehouse(spark, warehouse_root)
-    wh.overwrite("dim_product", build_dim_product(read_feed(spark, source_dir)))
-    updated = enrich_manufacturer(wh.read("dim_product"), read_sheet(spark, source_dir), worksheet)
-    wh.overwrite("dim_product", updated.checkpoint(eager=True))
+    products = build_dim_product(read_feed(spark, source_dir))
+    wh.overwrite("dim_product", enrich_manufacturer(products, read_sheet(spark, source_dir), worksheet))
     return wh.read("dim_product")
 
 
@@ -203,10 +200,9 @@ def refresh_warehouse_from(feed: DataFrame, sheet: DataFrame, warehouse: Warehou
     """Full reload: build and check all five tables, then replace them; returns the load audit.
 
     The dimensions and the fact are materialised to the checkpoint folder while they are
-    built, so the checks and the writes read the same rows. A failed check raises before
-    any table is touched, leaving the previous load readable. The five writes then run as
-    concurrent jobs; they are not one atomic commit, but a rerun after a stop rebuilds
-    identical tables.
+    built, so the checks and the writes read the same rows. The five tables are written as
+    concurrent jobs and published together; a failed check or write leaves the previous load
+    of all five readable.
     """
     star = build_star(feed, sheet)
     tables = star.tables()
@@ -219,10 +215,7 @@ def refresh_warehouse_from(feed: DataFrame, sheet: DataFrame, warehouse: Warehou
     ]
     if failures:
         raise IntegrityError(f"warehouse checks failed, nothing written: {[r.asDict() for r in failures]}")
-    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        writes = [pool.submit(warehouse.overwrite, name, df) for name, df in tables.items()]
-        for write in writes:
-            write.result()
+    warehouse.publish(tables)
     return warehouse.row_counts(list(WAREHOUSE_TABLES), "table_name")
 
 
@@ -302,9 +295,10 @@ def cube_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cube_by_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The nine measures per sale date key, with the date."""
-    inputs = cube_inputs(spark, source_dir)
-    return cube.cube_by_key(inputs.fact, "date_key", inputs.dates, "date_key", "calendar_date")
+    """The nine measures per sale date key, with the date; undated sales have a NULL one."""
+    by_date = partial_measures(cube_inputs(spark, source_dir).fact, ["date_key"])
+    date = F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")
+    return by_date.select("date_key", date.alias("calendar_date"), *MEASURE_NAMES)
 
 
 def rollup_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -379,10 +373,9 @@ def sales_by_manufacturer(
     return named.groupBy("manufacturer").agg(*resum_measures()).select("manufacturer", *MEASURE_NAMES)
 
 
-def month_from_stored_cube(spark: SparkSession, source_dir: str, aggregate_path: str) -> DataFrame:
-    """Monthly measures re-summed from a stored cube aggregate and the date dimension."""
-    aggregate = spark.read.parquet(aggregate_path)
-    return cube.month_from_aggregate(aggregate, build_dim_date(read_feed(spark, source_dir)))
+def month_from_stored_cube(spark: SparkSession, aggregate_path: str) -> DataFrame:
+    """Monthly measures re-summed from a stored cube aggregate."""
+    return cube.month_from_aggregate(spark.read.parquet(aggregate_path))
 
 
 def hierarchy_members_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -497,7 +490,7 @@ def stock_mismatches_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_customers_by_channel(spark: SparkSession, source_dir: str, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_customers_by_channel(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct customers per channel (HyperLogLog++, relative error ``rsd``).
 
     Each task builds a small sketch per channel and only the sketches are shuffled, so a

@@ -114,14 +114,14 @@ FROM fact f JOIN dim_product d ON f.product_key = d.product_key GROUP BY f.produ
 
 CUBE_BY_DATE_SQL = STAR_CTES + f"""
 SELECT f.date_key, d.calendar_date, {MEASURES_FROM_FACT}
-FROM fact f JOIN dim_date d ON f.date_key = d.date_key GROUP BY f.date_key, d.calendar_date
+FROM fact f LEFT JOIN dim_date d ON f.date_key = d.date_key GROUP BY f.date_key, d.calendar_date
 """
 
 ROLLUP_CALENDAR_SQL = STAR_CTES + f"""
 SELECT CASE grouping(d.year, d.month, d.day) WHEN 7 THEN 'all' WHEN 3 THEN 'year' WHEN 1 THEN 'month'
             ELSE 'day' END AS level,
        d.year, d.month, d.day, {MEASURES_FROM_FACT}
-FROM fact f JOIN dim_date d ON f.date_key = d.date_key
+FROM fact f LEFT JOIN dim_date d ON f.date_key = d.date_key
 GROUP BY ROLLUP (d.year, d.month, d.day)
 """
 
@@ -146,7 +146,7 @@ SELECT CASE WHEN grouping(d.year) = 1 THEN 'all' WHEN grouping(d.month) = 1 THEN
        d.year, d.month,
        CASE WHEN grouping(p.category) = 1 THEN 'all' ELSE 'category' END AS category_level,
        p.category, {MEASURES_FROM_FACT}
-FROM fact f JOIN dim_date d ON f.date_key = d.date_key JOIN dim_product p ON f.product_key = p.product_key
+FROM fact f LEFT JOIN dim_date d ON f.date_key = d.date_key JOIN dim_product p ON f.product_key = p.product_key
 GROUP BY GROUPING SETS ((), (p.category), (d.year), (d.year, p.category), (d.year, d.month),
                         (d.year, d.month, p.category))
 """
@@ -161,7 +161,7 @@ GROUP BY d.month, p.category
 
 SALES_BY_DEPARTMENT_MONTH_SQL = STAR_CTES + f"""
 SELECT c.department, d.year, d.month, {MEASURES_FROM_FACT}
-FROM fact f JOIN dim_customer c ON f.customer_key = c.customer_key JOIN dim_date d ON f.date_key = d.date_key
+FROM fact f JOIN dim_customer c ON f.customer_key = c.customer_key LEFT JOIN dim_date d ON f.date_key = d.date_key
 GROUP BY c.department, d.year, d.month
 """
 
@@ -172,7 +172,7 @@ FROM fact GROUP BY date_key, product_key, customer_key, channel_key
 
 CUBE_MONTH_FROM_AGGREGATE_SQL = STAR_CTES + f"""
 SELECT d.year, d.month, {MEASURES_FROM_FACT}
-FROM fact f JOIN dim_date d ON f.date_key = d.date_key GROUP BY d.year, d.month
+FROM fact f LEFT JOIN dim_date d ON f.date_key = d.date_key GROUP BY d.year, d.month
 """
 
 HIERARCHY_MEMBERS_CALENDAR_SQL = STAR_CTES + """

@@ -1,20 +1,29 @@
-"""The warehouse as a folder of Parquet tables: create, append, overwrite, reset, cluster.
+"""The warehouse as a folder of Parquet tables: create, append, replace, reset, cluster.
 
-Each table is one folder under the warehouse root, so any Spark cluster can read it and a
-table can be registered in a catalog with ``CREATE TABLE ... USING parquet LOCATION``.
+New contents of one or more tables are written to a new folder and then published together by
+adding one small manifest file, which readers follow. A write that fails halfway publishes
+nothing, so every table keeps its previous rows. One job at a time may publish. Folders that no
+manifest entry in use names any more can be deleted once nobody reads them.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.calendar import year_of_key
 from starloom.schemas import WAREHOUSE_TABLES
 
-#: Order in which tables are emptied: the fact before the dimensions it references.
+#: The tables that a reset empties.
 RESET_ORDER = ["fact_sales", "dim_product", "dim_customer", "dim_channel", "dim_date"]
 
+MANIFEST = "version long, table_name string, folder string"
+
 
 class Warehouse:
     """The five star tables stored under one root folder."""
@@ -23,18 +32,43 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _published(self) -> dict[str, tuple[int, str]]:
+        """Version and folder of each table's latest content."""
+        try:
+            entries = self.spark.read.schema(MANIFEST).json(f"{self.root}/manifest")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return {}
+        latest = entries.groupBy("table_name").agg(F.max(F.struct("version", "folder")).alias("latest"))
+        return {r["table_name"]: tuple(r["latest"]) for r in latest.collect()}
+
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        """The folder that holds the table's current rows."""
+        _, folder = self._published().get(table, (0, table))
+        return f"{self.root}/{folder}"
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(WAREHOUSE_TABLES[table]).parquet(self.path(table))
 
+    def publish(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace the content of all given tables (cast to their schemas), or of none."""
+        load = f"load-{uuid.uuid4().hex}"
+
+        def write(table: str, df: DataFrame) -> None:
+            fields = WAREHOUSE_TABLES[table].fields
+            df.select(*[F.col(f.name).cast(f.dataType) for f in fields]).write.parquet(f"{self.root}/{load}/{table}")
+
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            for written in [pool.submit(write, table, df) for table, df in tables.items()]:
+                written.result()
+        version = 1 + max((v for v, _ in self._published().values()), default=0)
+        entries = [(version, table, f"{load}/{table}") for table in tables]
+        self.spark.createDataFrame(entries, MANIFEST).coalesce(1).write.mode("append").json(f"{self.root}/manifest")
+
     def overwrite(self, table: str, df: DataFrame) -> None:
         """Replace a table's content with ``df`` (cast to the table's schema)."""
-        schema = WAREHOUSE_TABLES[table]
-        df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("overwrite").parquet(
-            self.path(table)
-        )
+        self.publish({table: df})
 
     def append(self, table: str, df: DataFrame) -> None:
         """Add rows to a table; the table's schema decides the columns and their types."""
@@ -45,18 +79,15 @@ class Warehouse:
 
     def create(self) -> None:
         """Create (or recreate, emptied) the five tables; can be re-run."""
-        for table in RESET_ORDER:
-            self.empty(table)
+        self.reset()
 
     def empty(self, table: str) -> None:
         """Remove every row of a table while keeping its schema."""
-        schema = WAREHOUSE_TABLES[table]
-        self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(table))
+        self.publish({table: self.spark.createDataFrame([], WAREHOUSE_TABLES[table])})
 
     def reset(self) -> None:
-        """Empty the fact, then the four dimensions."""
-        for table in RESET_ORDER:
-            self.empty(table)
+        """Empty the fact and the four dimensions together."""
+        self.publish({t: self.spark.createDataFrame([], WAREHOUSE_TABLES[t]) for t in RESET_ORDER})
 
     def row_counts(self, tables: list[str] | None = None, name_column: str = "table_name") -> DataFrame:
         """One (name, row_count) row per table."""
@@ -85,7 +116,7 @@ def sink_table(df: DataFrame, warehouse: Warehouse, table: str) -> None:
 
 
 def reset_warehouse(spark: SparkSession, root: str) -> None:
-    """Empty the fact, then the four dimensions, keeping every table and its schema."""
+    """Empty the fact and the four dimensions, keeping every table and its schema."""
     Warehouse(spark, root).reset()
 
 

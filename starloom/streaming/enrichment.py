@@ -66,10 +66,9 @@ def enriched_products(spark: SparkSession, dim_product: DataFrame, root: str) ->
 def apply_streamed_updates(spark: SparkSession, warehouse: Warehouse, root: str) -> DataFrame:
     """Update the stored product dimension in place with the streamed manufacturers.
 
-    The updated rows are checkpointed before they replace the table, so the write never
-    reads the folder it overwrites. Applying the same updates again changes nothing.
+    Applying the same updates again changes nothing.
     """
-    updated = enriched_products(spark, warehouse.read("dim_product"), root).checkpoint(eager=True)
+    updated = enriched_products(spark, warehouse.read("dim_product"), root)
     warehouse.overwrite("dim_product", updated)
     return warehouse.read("dim_product")
 

@@ -36,6 +36,21 @@ from starloom.session import new_work_dir
 
 BATCH_COLUMN = "batch_id"
 CUSTOMER_VERSION = ["customer_id", "customer_name", "segment", "department", "municipality"]
+CUSTOMER_VERSIONS = T.StructType(
+    [T.StructField(c, T.StringType()) for c in CUSTOMER_VERSION]
+    + [T.StructField("first_seen", SALES_FEED["extracted_at"].dataType)]
+)
+CATEGORY_PARTIALS = (
+    T.StructType().add("category", "string").add("units", "long").add("revenue", "decimal(28,2)").add("profit", "decimal(28,2)")
+)
+DAILY_CHANNEL_PARTIALS = (
+    T.StructType()
+    .add("transaction_date", "date")
+    .add("channel", "string")
+    .add("sales", "long")
+    .add("units", "long")
+    .add("revenue", "decimal(28,2)")
+)
 FACT_STREAM_COLUMNS = [
     "transaction_id",
     "date_key",
@@ -358,9 +373,7 @@ def quarantined_rows(spark: SparkSession, paths: SalesStreamPaths) -> DataFrame:
 
 def category_profit(spark: SparkSession, paths: SalesStreamPaths) -> DataFrame:
     """Units, revenue and profit per category, summed from the per-batch partials."""
-    partials = spark.read.option("basePath", paths.category_partials).parquet(
-        f"{paths.category_partials}/{BATCH_COLUMN}=*"
-    )
+    partials = read_batches(spark, paths.category_partials, CATEGORY_PARTIALS)
     return partials.groupBy("category").agg(
         F.sum("units").cast("bigint").alias("units"),
         F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
@@ -370,9 +383,7 @@ def category_profit(spark: SparkSession, paths: SalesStreamPaths) -> DataFrame:
 
 def daily_channel_sales(spark: SparkSession, paths: SalesStreamPaths) -> DataFrame:
     """Sales, units and revenue per (sale day, channel), summed from the per-batch partials."""
-    partials = spark.read.option("basePath", paths.daily_channel_partials).parquet(
-        f"{paths.daily_channel_partials}/{BATCH_COLUMN}=*"
-    )
+    partials = read_batches(spark, paths.daily_channel_partials, DAILY_CHANNEL_PARTIALS)
     return partials.groupBy("transaction_date", "channel").agg(
         F.sum("sales").cast("bigint").alias("sales"),
         F.sum("units").cast("bigint").alias("units"),
@@ -382,8 +393,7 @@ def daily_channel_sales(spark: SparkSession, paths: SalesStreamPaths) -> DataFra
 
 def new_customer_versions(spark: SparkSession, paths: SalesStreamPaths) -> DataFrame:
     """Each customer attribute version once, with the time it was first seen."""
-    rows = spark.read.option("basePath", paths.customer_versions).parquet(f"{paths.customer_versions}/{BATCH_COLUMN}=*")
-    return rows.select(*CUSTOMER_VERSION, "first_seen")
+    return read_batches(spark, paths.customer_versions, CUSTOMER_VERSIONS)
 
 
 # Jobs over a folder of source tables ----------------------------------------------------

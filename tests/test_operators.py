@@ -186,3 +186,27 @@ def test_conform_strings_counts_characters_not_bytes(spark):
     df = spark.createDataFrame([("á" * 100,), ("á" * 101,), ("€" * 100,)], "manufacturer string")
     got = [(r["value"][:1], len(r["value"]), r["problem"]) for r in conform_strings(df, {"manufacturer": 100}, "s").collect()]
     assert got == [("á", 101, "length")]
+
+
+def test_large_lookup_splits_a_hot_key(spark):
+    small_shares = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {k: spark.conf.get(k, None) for k in small_shares}
+    try:
+        for k, v in small_shares.items():
+            spark.conf.set(k, v)
+        sku = F.when(F.col("id") % 2 == 0, F.lit("hot")).otherwise(F.concat(F.lit("s"), F.col("id") % 500))
+        fact = spark.range(0, 60_000, 1, 12).select("id", sku.alias("sku"), F.sha2(F.col("id").cast("string"), 256).alias("pad"))
+        dim = fact.select("sku").distinct().withColumn("product_key", F.abs(F.hash("sku")))
+        joined = lookup_surrogate_key(fact, dim, "sku", "product_key", row_limit=0)
+        assert len(joined.collect()) == 60_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+        wanted = lookup_surrogate_key(fact, dim, "sku", "product_key")
+        assert joined.exceptAll(wanted).count() == 0
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

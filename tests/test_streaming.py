@@ -122,3 +122,9 @@ def test_enrichment_does_not_depend_on_arrival_order(spark, sf_small, tmp_path):
     cols, rows = duck_rows(sf_small, feed_sql.STREAM_PRODUCT_ENRICHMENT_SQL)
     assert sorted(map(tuple, once)) == sorted(map(tuple, twice))
     assert_same_rows(warehouse.read("dim_product"), cols, rows)
+
+
+def test_views_are_empty_before_the_first_batch(spark, tmp_path):
+    paths = feed.SalesStreamPaths(str(tmp_path / "nothing"))
+    for view in (feed.category_profit, feed.daily_channel_sales, feed.new_customer_versions, feed.fact_table):
+        assert view(spark, paths).count() == 0

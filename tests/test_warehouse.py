@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starloom.operators.measures import MEASURE_NAMES
 from starloom.plans import catalog, sales
 from starloom.plans.star import UnfitTextError, enrich_manufacturer
+from starloom.schemas import WAREHOUSE_TABLES
 from starloom.sources.warehouse import Warehouse
 
 SUMS = MEASURE_NAMES
@@ -42,7 +43,7 @@ def test_stored_cube_resums_to_totals_and_months(spark, sf_small, scratch):
     stored = sales.materialize_cube(spark, sf_small, path)
     stored_rows = stored.count()
     assert _totals(stored) == tuple(sales.cube_totals(spark, sf_small).collect()[0])
-    months = sales.month_from_stored_cube(spark, sf_small, path)
+    months = sales.month_from_stored_cube(spark, path)
     expected = sales.rollup_calendar(spark, sf_small).where(F.col("level") == "month").select("year", "month", *SUMS)
     assert sorted(map(tuple, months.collect())) == sorted(map(tuple, expected.collect()))
     again = sales.materialize_cube(spark, sf_small, path)
@@ -78,6 +79,19 @@ def test_refresh_is_repeatable_and_checked(spark, sf_small, scratch):
     assert [r["orphan_rows"] for r in card if r["table_name"] == "fact_sales"] == [0]
 
 
+def test_a_failed_write_leaves_every_table_as_it_was(spark, sf_small, scratch):
+    root = f"{scratch}/wh"
+    sales.refresh_warehouse(spark, sf_small, root).collect()
+    wh = Warehouse(spark, root)
+    before = {t: sorted(map(tuple, wh.read(t).collect())) for t in WAREHOUSE_TABLES}
+    tables = {t: wh.read(t).limit(2) for t in WAREHOUSE_TABLES}
+    broken = F.when(F.col("product_key") > 1, F.raise_error("fails halfway")).otherwise(F.col("product_key"))
+    tables["dim_product"] = wh.read("dim_product").withColumn("product_key", broken.cast("int"))
+    with pytest.raises(Exception, match="fails halfway"):
+        wh.publish(tables)
+    assert {t: sorted(map(tuple, Warehouse(spark, root).read(t).collect())) for t in before} == before
+
+
 def test_reset_keeps_schemas_and_accepts_appends(spark, sf_small, scratch):
     root = f"{scratch}/wh"
     sales.refresh_warehouse(spark, sf_small, root).collect()
@@ -161,3 +175,13 @@ def test_fact_rows_and_key_order(spark, data_root, scratch, folder):
     nulls = sum(1 for i in ids if i is None)
     assert all(i is None for i in ids[:nulls])
     assert ids[nulls:] == sorted(ids[nulls:])
+
+
+def test_undated_sales_stay_in_calendar_queries(spark, odd_dir):
+    total = sales.cube_totals(spark, odd_dir).first()["fact_count"]
+    levels = sales.rollup_calendar(spark, odd_dir).groupBy("level").agg(F.sum("fact_count").alias("n")).collect()
+    assert {r["level"]: r["n"] for r in levels} == dict.fromkeys(("all", "year", "month", "day"), total)
+    by_date = sales.cube_by_date(spark, odd_dir)
+    assert by_date.agg(F.sum("fact_count")).first()[0] == total
+    assert by_date.where("date_key IS NULL AND calendar_date IS NULL").count() == 1
+    assert sales.sales_by_department_month(spark, odd_dir).agg(F.sum("fact_count")).first()[0] == total
