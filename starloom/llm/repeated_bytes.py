@@ -35,10 +35,12 @@ _POSITION_BITS = 23
 #: state: 0 seen once so far, 1 known to repeat and speaking for its copies, 2 such a copy.
 _STRETCHES = {"id": np.int64, "check": np.int32, "low": np.int32, "size": np.int32, "state": np.int8, "seed": np.uint64, "whole": np.uint64}
 _RANGES = {"id": np.int64, "check": np.int32, "low": np.int32, "size": np.int32, "open": np.int8}
-#: Findings on one document: (low, size, part) triples for runs of windows that begin at
-#: low .. low + size - 1; part is the task that judged them.
+#: What a judging task (its number is ``judge``) found on runs of windows, on the way to the
+#: documents. kind: 1 repeated, 2 unsure, 4 known but needed to compare others; or their sum.
+_FINDINGS = {"id": np.int64, "check": np.int32, "low": np.int32, "size": np.int32, "judge": np.int32, "kind": np.int8}
+#: Findings on one document, as (low, size, judge) triples for windows that begin at
+#: low .. low + size - 1.
 _FOUND = "__id long, __check int, repeated binary, unsure binary, compared binary"
-_SETTLED = "__id long, __check int, repeated binary"
 
 
 def _smallest_in_window(values: np.ndarray, width: int) -> np.ndarray:
@@ -123,21 +125,27 @@ def _send_stretches(length: int, seed_bytes: int, parts: int) -> Callable[[Itera
     return run
 
 
-def _by_document(found: dict[str, np.ndarray], part: np.ndarray, **marked: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row per document with the runs marked for each column."""
-    runs = np.stack([found["low"], found["size"], part], axis=1).astype(np.int32)
-    used = np.flatnonzero(np.logical_or.reduce(list(marked.values())))
-    if not len(used):
+def _answer(found: dict[str, np.ndarray], parts: int) -> Iterator[pa.RecordBatch]:
+    """Send findings to the task that brings those on each document together."""
+    if len(found["id"]):
+        yield deal(part_of(mix(found["id"].astype(np.uint64)), parts), found, _FINDINGS)
+
+
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document with its findings of each kind."""
+    found = gather(batches, _FINDINGS)
+    if not len(found["id"]):
         return
-    used = used[np.lexsort((found["check"][used], found["id"][used]))]
-    ids, checks = found["id"][used], found["check"][used]
+    order = np.lexsort((found["check"], found["id"]))
+    ids, checks, kinds = (found[k][order] for k in ("id", "check", "kind"))
+    runs = np.stack([found["low"], found["size"], found["judge"]], axis=1)[order]
     firsts = np.flatnonzero(np.concatenate(([True], (ids[1:] != ids[:-1]) | (checks[1:] != checks[:-1]))))
     columns = [pa.array(ids[firsts]), pa.array(checks[firsts])]
-    for mark in marked.values():
-        mine = mark[used]
+    for kind in (1, 2, 4):
+        mine = kinds & kind > 0
         before = np.concatenate(([0], np.cumsum(mine)))
-        columns.append(sliced_bytes(runs[used[mine]], before[np.append(firsts, len(used))]))
-    table = pa.RecordBatch.from_arrays(columns, names=["__id", "__check", *marked])
+        columns.append(sliced_bytes(runs[mine], before[np.append(firsts, len(ids))]))
+    table = pa.RecordBatch.from_arrays(columns, names=["__id", "__check", "repeated", "unsure", "compared"])
     for at in range(0, len(table), 20_000):
         yield table.slice(at, 20_000)
 
@@ -164,14 +172,16 @@ def _judge_stretches(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
         mixed = np.repeat((per_group > 1) & np.logical_or.reduceat(~many, groups), per_group)
         unsure[at[classes[mixed & ~many]]] = True
         compared[at[classes[mixed & many]]] = True
-        part = _part_of_seed(found["seed"], parts)
-        yield from _by_document(found, part, repeated=repeated, unsure=unsure, compared=compared)
+        found["judge"] = _part_of_seed(found["seed"], parts)
+        found["kind"] = repeated + 2 * unsure + 4 * compared
+        told = np.flatnonzero(found["kind"])
+        yield from _answer({k: found[k][told] for k in _FINDINGS}, parts)
 
     return run
 
 
-def _runs(packed: list[bytes] | None) -> np.ndarray:
-    return np.frombuffer(b"".join(packed or []), np.int32).reshape(-1, 3)
+def _runs(packed: bytes | None) -> np.ndarray:
+    return np.frombuffer(packed or b"", np.int32).reshape(-1, 3)
 
 
 def _send_windows(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -197,7 +207,7 @@ def _send_windows(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
     return run
 
 
-def _judge_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _judge_windows(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """Find the windows in question that stand anywhere else."""
     found = gather(batches, _RANGES | {"windows": np.uint64})
     hashes = found.pop("windows")
@@ -220,8 +230,9 @@ def _judge_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     settled = {
         "id": found["id"][of], "check": found["check"][of],
         "low": found["low"][of] + first - before[of], "size": end - first,
+        "judge": np.zeros(len(of), np.int32), "kind": np.ones(len(of), np.int8),
     }
-    yield from _by_document(settled, np.zeros(len(of), np.int32), repeated=np.ones(len(of), bool))
+    yield from _answer(settled, parts)
 
 
 def _cut(text_index: int, length: int, schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -233,7 +244,7 @@ def _cut(text_index: int, length: int, schema: pa.Schema) -> Callable[[Iterator[
             removed: list[list[dict]] = [[] for _ in texts]
             for i, (one, other) in enumerate(zip(columns[-2].to_pylist(), columns[-1].to_pylist(), strict=True)):
                 if one or other:
-                    runs = _runs((one or []) + (other or [])).astype(np.int64)
+                    runs = _runs((one or b"") + (other or b"")).astype(np.int64)
                     keep, at = [], 0
                     for a, b in zip(*(x.tolist() for x in covered(runs[:, 0], runs[:, 0] + runs[:, 1] + length - 1)), strict=True):
                         keep.append(texts[i][at:a])
@@ -267,20 +278,21 @@ def remove_repeated_bytes(
     judged = (
         texts.mapInArrow(_send_stretches(length, seed_bytes, parts), packed_schema(_STRETCHES))
         .repartitionById(parts, F.col("part"))
-        .mapInArrow(_judge_stretches(parts), _FOUND)
-        .groupBy("__id", "__check")
-        .agg(*[F.filter(F.collect_list(c), lambda x: F.length(x) > 0).alias(c) for c in ("repeated", "unsure", "compared")])
+        .mapInArrow(_judge_stretches(parts), packed_schema(_FINDINGS))
+        .repartitionById(parts, F.col("part"))
+        .mapInArrow(_by_document, _FOUND)
         .checkpoint()
     )
-    asked = judged.where((F.size("unsure") > 0) | (F.size("compared") > 0))
+    asked = judged.where((F.length("unsure") > 0) | (F.length("compared") > 0))
     edges = (
         texts.join(asked, ["__id", "__check"])
         .select("__id", "__check", "__text", "unsure", "compared")
         .mapInArrow(_send_windows(length), packed_schema({**_RANGES, "windows": np.uint64}))
         .repartitionById(parts, F.col("part"))
-        .mapInArrow(_judge_windows, _SETTLED)
-        .groupBy("__id", "__check")
-        .agg(F.collect_list("repeated").alias("__edges"))
+        .mapInArrow(lambda batches: _judge_windows(batches, parts), packed_schema(_FINDINGS))
+        .repartitionById(parts, F.col("part"))
+        .mapInArrow(_by_document, _FOUND)
+        .select("__id", "__check", F.col("repeated").alias("__edges"))
     )
     names = docs.columns
     joined = (
