@@ -35,8 +35,9 @@ def assign_surrogate_keys(
     key_type: str = "int",
     num_partitions: int | None = None,
     break_ties: bool = False,
+    start: int = 1,
 ) -> DataFrame:
-    """Add column ``name`` numbering the rows 1..n in ``order_by`` order (ascending, nulls first).
+    """Add column ``name`` numbering the rows from ``start`` in ``order_by`` order (ascending, nulls first).
 
     ``break_ties`` adds a row identity to the sort so that many rows sharing one order value
     (a hot key) can still be split across partitions; the order among such rows is then
@@ -66,5 +67,5 @@ def assign_surrogate_keys(
     offsets = [0, *accumulate(sizes)][:-1] if sizes else [0]
     offset_of_part = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("__part") + 1)
     position = F.col("__row_id") - F.shiftleft(F.col("__part").cast("long"), _RECORD_BITS)
-    keyed = positioned.withColumn(name, (offset_of_part + position + 1).cast(key_type))
+    keyed = positioned.withColumn(name, (offset_of_part + position + start).cast(key_type))
     return keyed.drop("__part", "__row_id", _ORDER_TIE)

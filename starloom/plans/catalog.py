@@ -109,6 +109,38 @@ def catalog_versions(raw: DataFrame) -> DataFrame:
     )
 
 
+def title_credits(raw: DataFrame) -> DataFrame:
+    """One row per name that a catalogue row credits: title_id, year, role and person.
+
+    Directors and cast are lists of names with commas between; blank names are dropped.
+    """
+    lists = raw.select("title_id", parse_integer("year").alias("year"), "director", F.col("cast_members").alias("actor"))
+    names = lists.unpivot(["title_id", "year"], ["director", "actor"], "role", "names")
+    people = names.select("title_id", "year", "role", F.explode(F.split("names", ",")).alias("person"))
+    return people.withColumn("person", normalize_text("person", missing=None)).where(F.col("person") != "")
+
+
+def people_of(credits: DataFrame) -> DataFrame:
+    """One row per person with the distinct titles directed, acted in and either, and active years.
+
+    Credits are reduced to one row per person and title first, so a name on very many rows is
+    counted by many tasks.
+    """
+    per_title = credits.groupBy("person", "title_id").agg(
+        F.max((F.col("role") == "director").cast("int")).alias("directed"),
+        F.max((F.col("role") == "actor").cast("int")).alias("acted"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+    )
+    return per_title.groupBy("person").agg(
+        F.sum("directed").alias("titles_directed"),
+        F.sum("acted").alias("titles_acted"),
+        F.count("title_id").alias("titles"),
+        F.min("first_year").alias("first_year"),
+        F.max("last_year").alias("last_year"),
+    )
+
+
 # Jobs over a folder of source tables ----------------------------------------------------
 
 
@@ -187,3 +219,15 @@ def titles_by_rating(spark: SparkSession, source_dir: str) -> DataFrame:
 def duplicate_title_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Title ids on several catalogue rows and how many versions they have."""
     return catalog_versions(read_title_table(spark, source_dir))
+
+
+def catalog_people(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Write the distinct credits (``credits``) and the person dimension (``dim_person``); return the latter.
+
+    Replaces earlier content of both.
+    """
+    root = (output_root or new_work_dir(spark, "catalog_people")).rstrip("/")
+    credits = title_credits(read_title_table(spark, source_dir))
+    credits.select("title_id", "person", "role").distinct().write.mode("overwrite").parquet(f"{root}/credits")
+    people_of(credits).write.mode("overwrite").parquet(f"{root}/dim_person")
+    return spark.read.parquet(f"{root}/dim_person")

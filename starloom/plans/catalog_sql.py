@@ -71,3 +71,21 @@ SELECT title_id, CAST(count(*) AS BIGINT) AS row_count,
 FROM catalog_titles WHERE title_id IS NOT NULL GROUP BY title_id HAVING count(*) > 1
 """
 READ_TITLE_CSV_SQL = "SELECT * FROM catalog_titles"
+
+CATALOG_PEOPLE_SQL = f"""
+WITH years AS (SELECT DISTINCT c.*, CASE WHEN regexp_full_match({_strip('year')}, '[0-9]+')
+                                    THEN TRY_CAST({_strip('year')} AS INTEGER) END AS released
+          FROM catalog_titles c),
+names AS (
+  SELECT title_id, released, 'director' AS role, unnest(string_split(director, ',')) AS listed FROM years
+  UNION ALL
+  SELECT title_id, released, 'actor', unnest(string_split(cast_members, ',')) FROM years
+),
+credits AS (SELECT title_id, released, role, {_title('listed')} AS person FROM names)
+SELECT person,
+       CAST(count(DISTINCT title_id) FILTER (role = 'director') AS BIGINT) AS titles_directed,
+       CAST(count(DISTINCT title_id) FILTER (role = 'actor') AS BIGINT) AS titles_acted,
+       CAST(count(DISTINCT title_id) AS BIGINT) AS titles,
+       min(released) AS first_year, max(released) AS last_year
+FROM credits WHERE person <> '' GROUP BY person
+"""

@@ -32,6 +32,7 @@ from starloom.plans.star import (
     build_fact_sales,
     build_keyed_dimensions,
     build_star,
+    check_sale_dates,
     enrich_manufacturer,
     known_skus,
     manufacturer_updates,
@@ -136,19 +137,21 @@ def enrich_product_manufacturer(
 
 
 def load_fact_sales(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
-    """Build the dimensions and the fact from the feed and write the fact.
+    """Build the dimensions and the fact from the feed; write the fact and the sales it rejects.
 
-    A kept sale with no date fails the job while the fact is computed, before any write.
+    A kept sale with no date fails the job before anything is built.
     """
     feed = read_feed(spark, source_dir)
+    check_sale_dates(feed)
     fact = build_fact_sales(feed, *build_keyed_dimensions(feed))
-    return _load(spark, "fact_sales", fact, warehouse_root)
+    wh = _warehouse(spark, warehouse_root)
+    wh.publish({"fact_sales": fact, "rejected_sales": find_lookup_rejects(feed)})
+    return wh.read("fact_sales")
 
 
 def lookup_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Feed rows the fact load drops, with the first failing lookup as ``reason``."""
-    feed = read_feed(spark, source_dir)
-    return find_lookup_rejects(feed, *build_keyed_dimensions(feed))
+    return find_lookup_rejects(read_feed(spark, source_dir))
 
 
 def rejected_sales_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -200,9 +203,9 @@ def refresh_warehouse_from(feed: DataFrame, sheet: DataFrame, warehouse: Warehou
     """Full reload: build and check all five tables, then replace them; returns the load audit.
 
     The dimensions and the fact are materialised to the checkpoint folder while they are
-    built, so the checks and the writes read the same rows. The five tables are written as
-    concurrent jobs and published together; a failed check or write leaves the previous load
-    of all five readable.
+    built, so the checks and the writes read the same rows. The tables and the rejected sales are
+    written as concurrent jobs and published together; a failed check or write leaves the
+    previous load readable.
     """
     star = build_star(feed, sheet)
     tables = star.tables()
@@ -215,7 +218,7 @@ def refresh_warehouse_from(feed: DataFrame, sheet: DataFrame, warehouse: Warehou
     ]
     if failures:
         raise IntegrityError(f"warehouse checks failed, nothing written: {[r.asDict() for r in failures]}")
-    warehouse.publish(tables)
+    warehouse.publish({**tables, "rejected_sales": find_lookup_rejects(feed)})
     return warehouse.row_counts(list(WAREHOUSE_TABLES), "table_name")
 
 
@@ -246,6 +249,7 @@ def warehouse_integrity_scorecard(spark: SparkSession, warehouse_root: str) -> D
 def write_fact_clustered(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
     """Write the fact in year folders, sorted by date, product and customer keys; read it back."""
     feed = read_feed(spark, source_dir)
+    check_sale_dates(feed)
     fact = build_fact_sales(feed, *build_keyed_dimensions(feed))
     target = path or new_work_dir(spark, "fact_clustered")
     sink_fact_clustered(fact, target)

@@ -334,14 +334,14 @@ FROM fact f JOIN enriched e ON f.product_key = e.product_key
 GROUP BY e.manufacturer
 """
 
-_FACT_ORDER = (
+FACT_ORDER = (
     "transaction_id NULLS FIRST, date_key NULLS FIRST, product_key NULLS FIRST, customer_key NULLS FIRST, "
     "channel_key NULLS FIRST, quantity NULLS FIRST, opening_stock NULLS FIRST, closing_stock NULLS FIRST, "
     "unit_price NULLS FIRST, unit_cost NULLS FIRST, discount NULLS FIRST, net_amount NULLS FIRST, margin NULLS FIRST"
 )
 
 LOAD_FACT_SALES_SQL = STAR_CTES + f"""
-SELECT CAST(row_number() OVER (ORDER BY {_FACT_ORDER}) AS BIGINT) AS sale_key,
+SELECT CAST(row_number() OVER (ORDER BY {FACT_ORDER}) AS BIGINT) AS sale_key,
        date_key, product_key, customer_key, channel_key, quantity, opening_stock, closing_stock,
        unit_price, unit_cost, discount, net_amount, margin
 FROM fact

@@ -26,7 +26,7 @@ from starloom.functions.amounts import derive_margin, derive_net_amount, zero_di
 from starloom.functions.calendar import date_smart_key
 from starloom.functions.codepage import longer_than, outside_code_page
 from starloom.operators.keys import assign_surrogate_keys
-from starloom.operators.lookup import broadcast_if_small, lookup_table, update_from_lookup
+from starloom.operators.lookup import filter_not_null, lookup_surrogate_key, update_from_lookup
 
 CUSTOMER_ATTRIBUTES = ["customer_id", "customer_name", "segment", "department", "municipality"]
 PRODUCT_ATTRIBUTES = ["sku", "product_name", "brand", "category", "subcategory"]
@@ -213,27 +213,34 @@ def matched_sales(feed: DataFrame) -> DataFrame:
     Every non-null natural key is then in its dimension, so the three lookups reduce to
     NULL checks (pushed down to the Parquet scan) and no join is needed.
     """
-    kept = feed.where(F.col("sku").isNotNull() & F.col("customer_id").isNotNull() & F.col("channel").isNotNull())
-    return sales_lines(kept)
+    return sales_lines(filter_not_null(feed, [natural_key for _, natural_key, _ in LOOKUP_ORDER]))
 
 
-def fact_rows(
+def with_dimension_keys(
     feed: DataFrame,
     dim_product: DataFrame,
     dim_customer: DataFrame,
     dim_channel: DataFrame,
 ) -> DataFrame:
-    """Fact rows without ``sale_key``: every feed row whose three lookups match, repeats included.
+    """Every feed row whose three lookups match, repeats included, with the keys they give.
 
     Lookups take the lowest key of a natural key, so rows never multiply.
     """
     dims = {"sku": dim_product, "customer_id": dim_customer, "channel": dim_channel}
     resolved = feed
     for _, natural_key, key in LOOKUP_ORDER:
-        dim = dims[natural_key]
-        table = broadcast_if_small(lookup_table(dim, natural_key, key), bounded_by=dim)
-        resolved = resolved.join(table, natural_key, "inner")
-    lines = sales_lines(resolved)
+        resolved = lookup_surrogate_key(resolved, dims[natural_key], natural_key, key)
+    return resolved
+
+
+def fact_rows(
+    feed: DataFrame,
+    dim_product: DataFrame,
+    dim_customer: DataFrame,
+    dim_channel: DataFrame,
+) -> DataFrame:
+    """Fact rows without ``sale_key``: every feed row whose three lookups match."""
+    lines = sales_lines(with_dimension_keys(feed, dim_product, dim_customer, dim_channel))
     return lines.select("transaction_id", *[c for c in FACT_COLUMNS if c != "sale_key"])
 
 
@@ -241,21 +248,33 @@ class MissingSaleDateError(ValueError):
     """A sale kept by the fact load has no date, so its required date key cannot be set."""
 
 
+def check_sale_dates(feed: DataFrame) -> None:
+    """Raise ``MissingSaleDateError`` if a sale with product, customer and channel has no date.
+
+    Meant to run before a load: the filter reaches the Parquet scan, which skips files whose
+    statistics show no missing date.
+    """
+    complete = filter_not_null(feed, [natural_key for _, natural_key, _ in LOOKUP_ORDER])
+    undated = complete.where(F.col("transaction_date").isNull()).limit(1).collect()
+    if undated:
+        raise MissingSaleDateError(f"a sale that passes every lookup has no transaction_date: {undated[0].asDict()}")
+
+
 def build_fact_sales(
     feed: DataFrame,
     dim_product: DataFrame,
     dim_customer: DataFrame,
     dim_channel: DataFrame,
     num_partitions: int | None = None,
+    first_key: int = 1,
 ) -> DataFrame:
-    """The sales and inventory fact, ``sale_key`` numbering rows 1..n by transaction id.
+    """The sales and inventory fact, ``sale_key`` numbering rows from ``first_key`` by transaction id.
 
     Rows sharing a transaction id (re-sent or repeated sales) are numbered in the order of
     their other fact columns (NULL first), so the keys never depend on partitioning; exact
     copies are interchangeable, and a row identity splits them across partitions so a hot
     id or a large group of copies cannot overload a task.
-    A kept sale without a date raises ``MissingSaleDateError``: its date key is required.
-    The check reads the materialised fact, so it runs before anything is written.
+    Run ``check_sale_dates`` on the feed first: the date key is required.
 
     The fact is range-partitioned into ``num_partitions`` sorted slices for numbering
     (``spark.sql.shuffle.partitions`` by default); size it so one slice fits a task.
@@ -263,37 +282,30 @@ def build_fact_sales(
     rows = fact_rows(feed, dim_product, dim_customer, dim_channel)
     order = ["transaction_id", *[c for c in FACT_COLUMNS if c != "sale_key"]]
     keyed = assign_surrogate_keys(
-        rows, order, "sale_key", key_type="bigint", num_partitions=num_partitions, break_ties=True
+        rows,
+        order,
+        "sale_key",
+        key_type="bigint",
+        num_partitions=num_partitions,
+        break_ties=True,
+        start=first_key,
     )
-    fact = keyed.select(*FACT_COLUMNS)
-    undated = fact.where(F.col("date_key").isNull()).limit(1).collect()
-    if undated:
-        raise MissingSaleDateError(f"a sale that passes every lookup has no transaction_date: {undated[0].asDict()}")
-    return fact
+    return keyed.select(*FACT_COLUMNS)
 
 
-def lookup_rejects(
-    feed: DataFrame,
-    dim_product: DataFrame,
-    dim_customer: DataFrame,
-    dim_channel: DataFrame,
-) -> DataFrame:
+def lookup_rejects(feed: DataFrame, require_date: bool = False) -> DataFrame:
     """Feed rows the fact load drops, with ``reason``: the first failing lookup.
 
-    Lookups are tried in the order product, customer, channel; a NULL natural key fails its
-    lookup. All feed columns are returned unchanged.
+    The dimensions take every natural key of the feed, so a lookup fails exactly when its
+    natural key is NULL. Lookups are tried in the order product, customer, channel; with
+    ``require_date``, rows that pass them but have no date are rejected too. All feed columns
+    are returned unchanged.
     """
-    dims = {"sku": dim_product, "customer_id": dim_customer, "channel": dim_channel}
-    flagged = feed
-    reason = None
-    for name, natural_key, key in LOOKUP_ORDER:
-        flag = f"__has_{key}"
-        dim = dims[natural_key]
-        known = dim.where(F.col(natural_key).isNotNull()).select(natural_key).distinct()
-        flagged = flagged.join(broadcast_if_small(known.withColumn(flag, F.lit(True)), bounded_by=dim), natural_key, "left")
-        missing = F.col(flag).isNull()
-        reason = F.when(missing, F.lit(name)) if reason is None else reason.when(missing, F.lit(name))
-    return flagged.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*feed.columns, "reason")
+    checks = [(name, natural_key) for name, natural_key, _ in LOOKUP_ORDER]
+    if require_date:
+        checks.append(("date", "transaction_date"))
+    reason = F.coalesce(*[F.when(F.col(column).isNull(), F.lit(name)) for name, column in checks])
+    return feed.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
 @dataclass
@@ -332,8 +344,10 @@ def build_star(feed: DataFrame, sheet: DataFrame | None = None, worksheet: str =
     """All four dimensions and the numbered fact from one feed.
 
     The product dimension is enriched with manufacturers when a worksheet is given. The
-    enrichment changes no key, so it runs alongside the fact's numbering.
+    enrichment changes no key, so it runs alongside the fact's numbering. A sale without a date
+    stops the load before anything is built.
     """
+    check_sale_dates(feed)
     dim_product, dim_customer, dim_channel = build_keyed_dimensions(feed)
     with ThreadPoolExecutor(max_workers=2) as pool:
         fact_job = pool.submit(build_fact_sales, feed, dim_product, dim_customer, dim_channel)

@@ -126,3 +126,9 @@ WAREHOUSE_TABLES = {
     "dim_date": DIM_DATE,
     "fact_sales": FACT_SALES,
 }
+
+#: Every table a warehouse stores: the star, and the feed rows its fact load set aside.
+STORED_TABLES = {
+    **WAREHOUSE_TABLES,
+    "rejected_sales": T.StructType([*SALES_FEED.fields, T.StructField("reason", T.StringType())]),
+}

@@ -1,6 +1,6 @@
 """The warehouse as a folder of Parquet tables: create, append, replace, reset, cluster.
 
-New contents of one or more tables are written to a new folder and then published together by
+New rows of one or more tables are written to a new folder and then published together by
 adding one small manifest file, which readers follow. A write that fails halfway publishes
 nothing, so every table keeps its previous rows. One job at a time may publish. Folders that no
 manifest entry in use names any more can be deleted once nobody reads them.
@@ -13,57 +13,69 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.calendar import year_of_key
-from starloom.schemas import WAREHOUSE_TABLES
+from starloom.schemas import STORED_TABLES, WAREHOUSE_TABLES
 
 #: The tables that a reset empties.
-RESET_ORDER = ["fact_sales", "dim_product", "dim_customer", "dim_channel", "dim_date"]
+RESET_ORDER = ["fact_sales", "rejected_sales", "dim_product", "dim_customer", "dim_channel", "dim_date"]
 
-MANIFEST = "version long, table_name string, folder string"
+#: A table's rows at one version are those of its parts: a folder each, and the load that wrote it.
+MANIFEST = "version long, table_name string, parts array<struct<load: string, folder: string>>"
 
 
 class Warehouse:
-    """The five star tables stored under one root folder."""
+    """The star's five tables and the rejected sales, stored under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _published(self) -> dict[str, tuple[int, str]]:
-        """Version and folder of each table's latest content."""
+    def _published(self) -> dict[str, Row]:
+        """Version and parts of each table's latest content."""
         try:
             entries = self.spark.read.schema(MANIFEST).json(f"{self.root}/manifest")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return {}
-        latest = entries.groupBy("table_name").agg(F.max(F.struct("version", "folder")).alias("latest"))
-        return {r["table_name"]: tuple(r["latest"]) for r in latest.collect()}
-
-    def path(self, table: str) -> str:
-        """The folder that holds the table's current rows."""
-        _, folder = self._published().get(table, (0, table))
-        return f"{self.root}/{folder}"
+        latest = entries.groupBy("table_name").agg(F.max(F.struct("version", "parts")).alias("latest"))
+        return {r["table_name"]: r["latest"] for r in latest.collect()}
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(WAREHOUSE_TABLES[table]).parquet(self.path(table))
+        published = self._published()
+        if table not in published:
+            raise LookupError(f"no load has written {table} to {self.root}")
+        folders = [f"{self.root}/{part['folder']}" for part in published[table]["parts"]]
+        return self.spark.read.schema(STORED_TABLES[table]).parquet(*folders)
+
+    def holds_load(self, table: str, load: str) -> bool:
+        """Whether rows of the named load are among the table's current ones."""
+        published = self._published()
+        return table in published and any(part["load"] == load for part in published[table]["parts"])
+
+    def publish(self, tables: Mapping[str, DataFrame], load: str | None = None, add: bool = False) -> None:
+        """Replace the content of all given tables, or ``add`` to it; if a write fails, change none.
 
-    def publish(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace the content of all given tables (cast to their schemas), or of none."""
-        load = f"load-{uuid.uuid4().hex}"
+        Rows are cast to the tables' schemas. ``load`` names the load for ``holds_load``.
+        """
+        folder = f"load-{uuid.uuid4().hex}"
 
         def write(table: str, df: DataFrame) -> None:
-            fields = WAREHOUSE_TABLES[table].fields
-            df.select(*[F.col(f.name).cast(f.dataType) for f in fields]).write.parquet(f"{self.root}/{load}/{table}")
+            fields = STORED_TABLES[table].fields
+            df.select(*[F.col(f.name).cast(f.dataType) for f in fields]).write.parquet(f"{self.root}/{folder}/{table}")
 
         with ThreadPoolExecutor(max_workers=len(tables)) as pool:
             for written in [pool.submit(write, table, df) for table, df in tables.items()]:
                 written.result()
-        version = 1 + max((v for v, _ in self._published().values()), default=0)
-        entries = [(version, table, f"{load}/{table}") for table in tables]
+        published = self._published()
+        version = 1 + max((latest["version"] for latest in published.values()), default=0)
+        entries = []
+        for table in tables:
+            kept = published[table]["parts"] if add and table in published else []
+            entries.append((version, table, [*kept, (load or folder, f"{folder}/{table}")]))
         self.spark.createDataFrame(entries, MANIFEST).coalesce(1).write.mode("append").json(f"{self.root}/manifest")
 
     def overwrite(self, table: str, df: DataFrame) -> None:
@@ -72,22 +84,19 @@ class Warehouse:
 
     def append(self, table: str, df: DataFrame) -> None:
         """Add rows to a table; the table's schema decides the columns and their types."""
-        schema = WAREHOUSE_TABLES[table]
-        df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("append").parquet(
-            self.path(table)
-        )
+        self.publish({table: df}, add=True)
 
     def create(self) -> None:
-        """Create (or recreate, emptied) the five tables; can be re-run."""
+        """Create (or recreate, emptied) all tables; can be re-run."""
         self.reset()
 
     def empty(self, table: str) -> None:
         """Remove every row of a table while keeping its schema."""
-        self.publish({table: self.spark.createDataFrame([], WAREHOUSE_TABLES[table])})
+        self.publish({table: self.spark.createDataFrame([], STORED_TABLES[table])})
 
     def reset(self) -> None:
-        """Empty the fact and the four dimensions together."""
-        self.publish({t: self.spark.createDataFrame([], WAREHOUSE_TABLES[t]) for t in RESET_ORDER})
+        """Empty the fact, its rejected sales and the four dimensions together."""
+        self.publish({t: self.spark.createDataFrame([], STORED_TABLES[t]) for t in RESET_ORDER})
 
     def row_counts(self, tables: list[str] | None = None, name_column: str = "table_name") -> DataFrame:
         """One (name, row_count) row per table."""
@@ -104,7 +113,7 @@ class Warehouse:
 
 
 def create_star_schema(spark: SparkSession, root: str) -> Warehouse:
-    """Create (or recreate, empty) the five warehouse tables under ``root``; can be re-run."""
+    """Create (or recreate, empty) the warehouse tables under ``root``; can be re-run."""
     warehouse = Warehouse(spark, root)
     warehouse.create()
     return warehouse

@@ -26,6 +26,7 @@ CASES = [
     ),
     ("titles_by_type", catalog.titles_by_type, catalog_sql.TITLES_BY_TYPE_SQL),
     ("titles_by_rating", catalog.titles_by_rating, catalog_sql.TITLES_BY_RATING_SQL),
+    ("catalog_people", catalog.catalog_people, catalog_sql.CATALOG_PEOPLE_SQL),
     ("duplicate_title_ids", catalog.duplicate_title_ids, catalog_sql.DUPLICATE_TITLE_IDS_SQL),
 ]
 

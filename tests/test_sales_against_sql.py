@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from conftest import assert_same_rows, duck_rows
 
-from starloom.plans import sales
+from starloom.plans import history, history_sql, loads, loads_sql, members, members_sql, sales
 from starloom.plans import sales_sql as sql
 
 CASES = [
@@ -42,6 +42,10 @@ CASES = [
     ("stock_mismatches_by_day", sales.stock_mismatches_by_day, sql.STOCK_MISMATCHES_BY_DAY_SQL),
     ("sales_by_manufacturer", sales.sales_by_manufacturer, sql.SALES_BY_MANUFACTURER_SQL),
     ("load_fact_sales", sales.load_fact_sales, sql.LOAD_FACT_SALES_SQL),
+    ("customer_history", history.customer_history, history_sql.CUSTOMER_HISTORY_SQL),
+    ("monthly_stock_by_product", history.monthly_stock_by_product, history_sql.MONTHLY_STOCK_BY_PRODUCT_SQL),
+    ("standardize_sales_members", members.standardize_sales_members, members_sql.STANDARDIZE_SALES_MEMBERS_SQL),
+    ("reconcile_sales_load", loads.reconcile_sales_load, loads_sql.RECONCILE_SALES_LOAD_SQL),
     ("write_fact_clustered", sales.write_fact_clustered, sql.WRITE_FACT_CLUSTERED_SQL),
 ]
 
@@ -56,14 +60,12 @@ def test_job_matches_sql(spark, data_root, name, job, reference, folder):
     assert_same_rows(job(spark, source), cols, rows, ordered=name == "top_categories_by_profit")
 
 
-def test_refresh_refuses_undated_sales(spark, odd_dir, scratch):
-    """A sale that passes every lookup but has no date stops the load before any write."""
+def test_refresh_refuses_undated_sales(spark, sf_small, odd_dir, scratch):
+    """A sale that passes every lookup but has no date stops the load and leaves the last one."""
     from starloom.plans.star import MissingSaleDateError
-    from starloom.sources.warehouse import Warehouse
 
-    wh = Warehouse(spark, f"{scratch}/warehouse")
-    wh.create()
+    loaded = sales.refresh_warehouse(spark, sf_small, scratch).collect()
     with pytest.raises(MissingSaleDateError):
-        sales.refresh_warehouse(spark, odd_dir, wh.root)
-    counts = {r["table_name"]: r["row_count"] for r in wh.row_counts().collect()}
-    assert counts == {t: 0 for t in counts}
+        sales.refresh_warehouse(spark, odd_dir, scratch)
+    assert all(r["row_count"] > 0 for r in loaded)
+    assert sorted(sales.Warehouse(spark, scratch).row_counts().collect()) == sorted(loaded)

@@ -71,7 +71,7 @@ def test_star_of_a_skewed_feed(spark, skewed_feed):
     star = build_star(skewed_feed)
     fact = star.fact
     total = skewed_feed.count()
-    rejects = lookup_rejects(skewed_feed, star.dim_product, star.dim_customer, star.dim_channel)
+    rejects = lookup_rejects(skewed_feed)
     assert fact.count() + rejects.count() == total
     keys = sorted(r[0] for r in fact.select("sale_key").collect())
     assert keys == list(range(1, len(keys) + 1))
