@@ -21,7 +21,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 #: Slices of a source's seeded order. Sums per slice find the border, and only the documents of
 #: the slice at the border are sorted.
-_SLICES = 4096
+_SLICES = 1 << 16
 
 
 def word_count(text: Column) -> Column:
