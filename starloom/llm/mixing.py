@@ -86,7 +86,7 @@ def mix_sources(
     border = (
         slices.withColumn("before", before)
         .withColumnsRenamed({"__source": "__of"})
-        .join(targets, F.col("__of").eqNullSafe(F.col("__source")))
+        .join(broadcast_if_small(targets, bounded_by=sources), F.col("__of").eqNullSafe(F.col("__source")))
         .where((F.col("before") <= F.col("__rest")) & (F.col("__rest") < F.col("before") + F.col("words")))
         .select(F.col("__source").alias("__of"), F.col("__slice").alias("__border"), F.col("before").alias("__before"))
     )
