@@ -16,6 +16,7 @@ import math
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,14 @@ class Pieces:
     def longest(self) -> int:
         return max(map(len, self.scores))
 
+    @cached_property
+    def beginnings(self) -> dict[str, tuple[int, float] | None]:
+        """Id and score of every piece, and None for beginnings of pieces that are none themselves."""
+        found: dict[str, tuple[int, float] | None] = {}
+        for piece in self.scores:
+            found.update(dict.fromkeys(piece[:n] for n in range(1, len(piece))))
+        return found | self.scores
+
 
 def load_pieces(model_file: str, ranked: bool = True) -> Pieces:
     """Read a SentencePiece model with byte fallback; the word mark becomes a plain space.
@@ -69,26 +78,24 @@ def load_pieces(model_file: str, ranked: bool = True) -> Pieces:
     return Pieces(scores, byte_ids, contents)
 
 
-def best_path(word: str, pieces: Pieces, longest: int) -> list[int]:
+def best_path(word: str, pieces: Pieces) -> list[int]:
     """Ids of the best-scoring segmentation of a word; of equal paths, that with the shorter last
     piece."""
-    piece = pieces.scores.get
-    scores, steps = [0.0], [(0, (0,))]
-    for end in range(1, len(word) + 1):
-        best = -math.inf
-        for start in range(max(0, end - longest), end):
-            found = piece(word[start:end])
-            if found is not None:
-                score, ids = scores[start] + found[1], found[:1]
-            elif start == end - 1:
-                ids = tuple(pieces.byte_ids[b] for b in word[start:end].encode())
-                score = scores[start] + _BYTE_SCORE * len(ids)
-            else:
-                continue
-            if score >= best:
-                best, step = score, (start, ids)
-        scores.append(best)
-        steps.append(step)
+    beginnings, size = pieces.beginnings, len(word)
+    scores, steps = [0.0] + [-math.inf] * size, [(0, (0,))] * (size + 1)
+    for start in range(size):
+        before = scores[start]
+        if word[start] not in pieces.scores:
+            ids = tuple(pieces.byte_ids[b] for b in word[start].encode())
+            if before + _BYTE_SCORE * len(ids) >= scores[start + 1]:
+                scores[start + 1], steps[start + 1] = before + _BYTE_SCORE * len(ids), (start, ids)
+        for end in range(start + 1, size + 1):
+            text = word[start:end]
+            if text not in beginnings:
+                break
+            found = beginnings[text]
+            if found is not None and before + found[1] >= scores[end]:
+                scores[end], steps[end] = before + found[1], (start, found[:1])
     path, at = [], len(word)
     while at:
         at, ids = steps[at]
@@ -219,7 +226,7 @@ def _spread(first: np.ndarray, size: np.ndarray, values: np.ndarray) -> np.ndarr
     return values[np.repeat(first - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)]
 
 
-def _encode_texts(data: np.ndarray, offsets: np.ndarray, roller: RollingHash, known: Dictionary, pieces: Pieces, longest: int) -> tuple[np.ndarray, np.ndarray]:
+def _encode_texts(data: np.ndarray, offsets: np.ndarray, roller: RollingHash, known: Dictionary, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts end to end, and the number of ids of each text."""
     text, starts, before = _words(data, offsets)
     hashes = roller.spans(roller.prefixes(text), starts[:-1], starts[1:])
@@ -229,7 +236,7 @@ def _encode_texts(data: np.ndarray, offsets: np.ndarray, roller: RollingHash, kn
     first, size = np.zeros(len(distinct), np.int64), np.zeros(len(distinct), np.int64)
     first[found], size[found] = known.first[at[found]], known.size[at[found]]
     rest, content = np.flatnonzero(~found), text.tobytes()
-    paths = [best_path(content[starts[one[i]] : starts[one[i] + 1]].decode(), pieces, longest) for i in rest]
+    paths = [best_path(content[starts[one[i]] : starts[one[i] + 1]].decode(), pieces) for i in rest]
     size[rest] = [len(p) for p in paths]
     known_ids = _spread(first[found], size[found], known.ids)
     ids = np.concatenate([known_ids, np.array([i for p in paths for i in p], np.int32)])
@@ -254,12 +261,11 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, max_words: int = 250_000, tex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (known, table), roller = shared.value, RollingHash()
-        longest = table.longest
         for batch in batches:
             data, offsets = text_buffer(batch.column(text_index))
             for a, b in text_slices(offsets):
                 part = data[offsets[a] : offsets[b]]
-                ids, sizes = _encode_texts(part, offsets[a : b + 1] - offsets[a], roller, known, table, longest)
+                ids, sizes = _encode_texts(part, offsets[a : b + 1] - offsets[a], roller, known, table)
                 ends = pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32))
                 column = pa.ListArray.from_arrays(ends, pa.array(ids)).cast(arrow.field(ids_column).type)
                 yield pa.RecordBatch.from_arrays([*batch.slice(a, b - a).columns, column], names=arrow.names)

@@ -28,7 +28,7 @@ def test_round_trip_does_not_depend_on_the_dictionary(spark, pieces, max_words):
     assert {r.doc_id: r.decoded for r in found} == {i: t or "" for i, t in enumerate(TEXTS)}
     words = {r.doc_id: r.pieces for r in found}
     assert words[3] == words[4] == [] and words[0] == words[0]
-    whole = [i for w in (" Hello", " ", " world,", " the") for i in best_path(w, pieces, pieces.longest)]
+    whole = [i for w in (" Hello", " ", " world,", " the") for i in best_path(w, pieces)]
     assert words[0][: len(whole)] == whole
 
 
@@ -54,7 +54,7 @@ def test_lattice_finds_the_best_of_all_segmentations(spark):
 
     found = {r.word: r.ids for r in encode_words(spark.createDataFrame([(w,) for w in words], "word string"), table).collect()}
     want = {w: max(paths(w))[2] for w in words}
-    assert found == want == {w: best_path(w, table, 3) for w in words}
+    assert found == want == {w: best_path(w, table) for w in words}
 
 
 def test_decodes_the_library_s_own_encoding(spark, pieces):
