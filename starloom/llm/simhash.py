@@ -154,8 +154,9 @@ def near_duplicate_groups(
     )
     roots = connected_components(links).withColumnRenamed("node", "print")
     smallest = prints.groupBy("print").agg(F.min("__id").alias("first_id")).join(roots, "print", "left")
-    smallest = smallest.withColumn("root", F.coalesce("root", "print"))
-    groups = smallest.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    smallest = smallest.withColumn("root", F.coalesce("root", "print")).checkpoint()
+    # stored before the join, so that adaptive execution can split a component of many fingerprints
+    groups = smallest.groupBy("root").agg(F.min("first_id").alias("component_id")).checkpoint()
     named = smallest.join(groups, "root").select("print", F.col("root").alias("group"), "component_id")
     fingerprint_column = F.col("print").alias("fingerprint")
     return prints.join(named, "print").select("__id", "__check", fingerprint_column, "group", "component_id")
