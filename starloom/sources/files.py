@@ -10,11 +10,6 @@ from pyspark.sql import types as T
 from starloom.operators.cleaning import null_missing_tokens
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` from a folder of source tables."""
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
-
-
 def scan_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read a CSV file with a header row, every field as text.
 

@@ -12,6 +12,7 @@ row; it is combined map-side, so a hot key never lands in one task whole). Keys
 emitted by earlier batches are found by a semi-join of the stored keys against this
 batch's keys; adaptive execution broadcasts the batch side only when its measured size is
 under the threshold, and the stored side is pruned to the key column.
+``compact_sales_stream`` gathers the stored keys in one sorted table between runs.
 
 Aggregates (units and revenue per category or per sale day and channel) are kept as one
 partial row per group and batch, and read by summing the partials, so a late row changes
@@ -21,6 +22,7 @@ the totals of its own sale day however late it arrives.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -29,12 +31,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.functions.amounts import derive_margin, derive_net_amount, zero_discount
-from starloom.functions.calendar import date_smart_key
+from starloom.functions.amounts import derive_margin, derive_net_amount
+from starloom.plans.star import sales_lines
 from starloom.schemas import SALES_FEED
 from starloom.session import new_work_dir
 
 BATCH_COLUMN = "batch_id"
+#: Feed files in one micro-batch at most, so that a long backlog is worked off in steps.
+MAX_FILES_PER_TRIGGER = 1_000
+#: Compacted keys: those of all batches before ``until`` are in ``folder``.
+COMPACTIONS = "until long, folder string"
 CUSTOMER_VERSION = ["customer_id", "customer_name", "segment", "department", "municipality"]
 CUSTOMER_VERSIONS = T.StructType(
     [T.StructField(c, T.StringType()) for c in CUSTOMER_VERSION]
@@ -80,11 +86,9 @@ def as_stream_path(source: str) -> str:
     return source
 
 
-def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """The sales feed as a stream of Parquet files (a folder, a glob or one file)."""
-    reader = spark.readStream.schema(SALES_FEED)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(SALES_FEED).option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(as_stream_path(source))
 
 
@@ -92,24 +96,60 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """Rows written by batches under ``root``: those before batch ``before``, or all of them.
+def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """All rows written by batches under ``root``; none before the first batch."""
+    return _batches(spark, root, schema).select(*schema.fieldNames())
 
-    The batch folders are partitions of one table, so ``before`` prunes folders, not rows.
-    Every batch writes its folders (possibly empty), so before the first batch there is
-    nothing to read.
+
+def _batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Rows of all batches with their ``batch_id``; the batch folders are partitions of one table."""
+    try:
+        return spark.read.schema(schema).option("basePath", root).parquet(f"{root.rstrip('/')}/{BATCH_COLUMN}=*")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.IntegerType())]))
+
+
+def stored_keys(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], before: int) -> DataFrame:
+    """The key columns of all rows that batches before ``before`` wrote under ``root``.
+
+    Keys up to the latest compaction come from its table; only the folders of later batches
+    are listed and read.
     """
-    if before == 0:
-        return spark.createDataFrame([], schema)
+    key_schema = T.StructType([schema[k] for k in keys])
+    until, folder = _latest_compaction(spark, root) or (0, None)
+    found = spark.read.schema(key_schema).parquet(folder) if folder else spark.createDataFrame([], key_schema)
+    later = [_batch_path(root, i) for i in range(until, before)]
+    return found.unionByName(spark.read.schema(key_schema).parquet(*later)) if later else found
+
+
+def _latest_compaction(spark: SparkSession, root: str) -> tuple[int, str] | None:
     try:
-        rows = spark.read.schema(schema).option("basePath", root).parquet(f"{root.rstrip('/')}/{BATCH_COLUMN}=*")
+        entries = spark.read.schema(COMPACTIONS).json(f"{root}_keys/manifest")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
-    if before is not None:
-        rows = rows.where(F.col(BATCH_COLUMN) < before)
-    return rows.select(*schema.fieldNames())
+        return None
+    latest = entries.orderBy(F.desc("until")).first()
+    return (latest["until"], f"{root}_keys/{latest['folder']}") if latest else None
+
+
+def compact_keys(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str]) -> None:
+    """Gather the keys that batches wrote under ``root`` in one narrow table, sorted by the first.
+
+    Run it while the stream is stopped. The newest batch is left out: after a failure it is
+    replayed, and its own keys must not count as seen. The table is published by a manifest entry
+    written last, so an interrupted compaction changes nothing.
+    """
+    newest = _batches(spark, root, schema).agg(F.max(BATCH_COLUMN)).first()[0] or 0
+    compacted = _latest_compaction(spark, root)
+    if newest <= (compacted[0] if compacted else 0):
+        return
+    folder = f"until-{newest}-{uuid.uuid4().hex}"
+    seen = stored_keys(spark, root, schema, keys, newest)
+    seen.repartitionByRange(*keys).sortWithinPartitions(*keys).write.parquet(f"{root}_keys/{folder}")
+    spark.createDataFrame([(newest, folder)], COMPACTIONS).coalesce(1).write.mode("append").json(f"{root}_keys/manifest")
 
 
 def _null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
@@ -177,21 +217,7 @@ def new_first_arrivals(
 
 def fact_columns(rows: DataFrame) -> DataFrame:
     """Fact columns of kept feed rows, keyed by natural keys; NULLs propagate."""
-    return rows.select(
-        "transaction_id",
-        date_smart_key("transaction_date").alias("date_key"),
-        "sku",
-        "customer_id",
-        "channel",
-        "quantity",
-        F.col("stock_before").alias("opening_stock"),
-        F.col("stock_after").alias("closing_stock"),
-        "unit_price",
-        "unit_cost",
-        zero_discount().alias("discount"),
-        derive_net_amount("quantity", "unit_price").alias("net_amount"),
-        derive_margin("quantity", "unit_price", "unit_cost").alias("margin"),
-    )
+    return sales_lines(rows).select(*FACT_STREAM_COLUMNS)
 
 
 def _complete(row_keys: Sequence[str]) -> Column:
@@ -267,7 +293,7 @@ class SalesStreamWriter:
 
         keyed = batch.where(F.col("transaction_id").isNotNull())
         unkeyed = batch.where(F.col("transaction_id").isNull())
-        seen_ids = read_batches(spark, p.first_arrivals, SALES_FEED, before=batch_id)
+        seen_ids = stored_keys(spark, p.first_arrivals, SALES_FEED, ["transaction_id"], before=batch_id)
         write(new_first_arrivals(keyed, seen_ids, ["transaction_id"]), p.first_arrivals)
         first = spark.read.schema(SALES_FEED).parquet(_batch_path(p.first_arrivals, batch_id))
         wanted = self.outputs
@@ -314,7 +340,7 @@ class SalesStreamWriter:
                 .groupBy(*CUSTOMER_VERSION)
                 .agg(F.min("extracted_at").alias("first_seen"))
             )
-            seen_versions = read_batches(spark, p.customer_versions, versions.schema, before=batch_id)
+            seen_versions = stored_keys(spark, p.customer_versions, CUSTOMER_VERSIONS, CUSTOMER_VERSION, before=batch_id)
             write(drop_seen(versions, seen_versions, CUSTOMER_VERSION), p.customer_versions)
 
 
@@ -329,7 +355,7 @@ def run_sales_stream(
     spark: SparkSession,
     source: str,
     root: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
     outputs: set[str] | None = None,
 ) -> SalesStreamPaths:
     """Process every feed file available now (resuming from the checkpoint), then stop.
@@ -349,6 +375,12 @@ def run_sales_stream(
     return paths
 
 
+def compact_sales_stream(spark: SparkSession, paths: SalesStreamPaths) -> None:
+    """Compact the keys by which a stopped sales stream recognises repeats; restart it afterwards."""
+    compact_keys(spark, paths.first_arrivals, SALES_FEED, ["transaction_id"])
+    compact_keys(spark, paths.customer_versions, CUSTOMER_VERSIONS, CUSTOMER_VERSION)
+
+
 # Views over what the stream has written -------------------------------------------------
 
 

@@ -62,6 +62,28 @@ def test_restart_in_the_middle_gives_the_same_tables(spark, sf_small, one_shot,
         assert_same_rows(view(spark, paths), expected.columns, expected.collect())
 
 
+def test_compaction_between_runs_changes_no_table(spark, sf_small, one_shot, tmp_path):
+    """Compact after half the files, replay the newest batch, restart and compact again."""
+    parts = _split_feed(spark, sf_small, str(tmp_path / "parts"), 4)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    paths = feed.SalesStreamPaths(str(tmp_path / "stream"))
+    for p in parts[:3]:
+        os.rename(p, landing / os.path.basename(p))
+    feed.run_sales_stream(spark, f"{landing}/*", paths.root, max_files_per_trigger=1)
+    feed.compact_sales_stream(spark, paths)
+    newest = spark.read.parquet(str(landing / os.path.basename(parts[2])))
+    feed.SalesStreamWriter(paths)(newest, 2)
+    os.rename(parts[3], landing / os.path.basename(parts[3]))
+    feed.run_sales_stream(spark, f"{landing}/*", paths.root, max_files_per_trigger=1)
+    feed.compact_sales_stream(spark, paths)
+    for _, view, _ in STREAM_CASES:
+        expected = view(spark, one_shot)
+        assert_same_rows(view(spark, paths), expected.columns, expected.collect())
+    ids = feed.stored_keys(spark, paths.first_arrivals, feed.SALES_FEED, ["transaction_id"], before=4)
+    assert ids.count() == feed.read_batches(spark, paths.first_arrivals, feed.SALES_FEED).count()
+
+
 def test_replayed_batch_is_idempotent(spark, sf_small, tmp_path):
     """A batch run twice (as after a crash before its commit) writes the same rows once."""
     paths = feed.SalesStreamPaths(str(tmp_path / "stream"))
