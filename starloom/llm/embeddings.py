@@ -131,8 +131,9 @@ def near_duplicate_vectors(
     roots = connected_components(compared.select(F.col("node").alias("a"), F.col("root").alias("b")))
     links = compared.groupBy("node").agg(F.sum("links").alias("links"))
     found = distinct.select("node", "copies", "first_id").join(links, "node", "left").join(roots, "node", "left")
-    found = found.withColumn("root", F.coalesce("root", "node"))
-    smallest = found.groupBy("root").agg(F.min("first_id").alias("smallest"))
+    found = found.withColumn("root", F.coalesce("root", "node")).checkpoint()
+    # stored before the join, so that adaptive execution can split a component of many vectors
+    smallest = found.groupBy("root").agg(F.min("first_id").alias("smallest")).checkpoint()
     linked = found.join(smallest, "root").select(
         F.col("node").alias("__node"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("__links"), "smallest"
     )
