@@ -23,23 +23,21 @@ def _tag(speaker: Column, participant: Column) -> Column:
 
 def rotate_perspectives(
     turns: DataFrame,
-    turns_per_text: int = 64,
     conversation_column: str = "conv_id",
     turn_column: str = "turn",
     speaker_column: str = "role",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row per conversation, part and participant: ``text``, ``trained`` and ``n_turns``.
+    """One row per conversation and participant: ``text``, ``trained`` and ``n_turns``.
 
     A turn is rendered as its tag, a line break, the text, ``<|end|>`` and a line break. ``trained``
     holds the character spans of the participant's own texts with their end marks. In names and
-    texts ``<|`` becomes ``< |``, so no content can pass for a tag. Turn numbers ``turns_per_text``
-    apart go to different parts, which bounds a text however long the conversation is; a part has
-    the perspectives of those who speak in it. Exact repeats of a turn count once; turns with the
-    same number follow the order of speaker and text; a null turn number comes first and a null
-    text is empty. Nameless speakers are users called unknown and have no perspective of their
-    own. Turns without a conversation id are a conversation each. A part in which nobody but the
-    system or nameless speakers talk has one row with a null participant and nothing to train on.
+    texts ``<|`` becomes ``< |``, so no content can pass for a tag. Every text holds the whole
+    conversation, however long it is. Exact repeats of a turn count once; turns with the same number
+    follow the order of speaker and text; a null turn number comes first and a null text is empty.
+    Nameless speakers are users called unknown and have no perspective of their own. Turns without
+    a conversation id are a conversation each. A conversation in which nobody but the system or
+    nameless speakers talk has one row with a null participant and nothing to train on.
     """
     clean = {c: F.replace(F.col(f"`{c}`"), F.lit("<|"), F.lit("< |")) for c in (speaker_column, text_column)}
     turn = F.col(f"`{turn_column}`")
@@ -49,12 +47,11 @@ def rotate_perspectives(
         clean[speaker_column].alias("speaker"),
         F.coalesce(clean[text_column], F.lit("")).alias("said"),
     ).distinct()
-    part = F.coalesce(F.floor(F.col("turn") / turns_per_text), F.lit(0)).alias("part")
     alone = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "speaker", "said")).alias("alone")
-    parts = rows.groupBy("conv_id", part, alone).agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "said"))).alias("turns"))
+    dialogues = rows.groupBy("conv_id", alone).agg(F.sort_array(F.collect_list(F.struct("turn", "speaker", "said"))).alias("turns"))
     speakers = F.array_distinct(F.transform("turns", lambda t: t["speaker"]))
     named = F.array_sort(F.filter(speakers, lambda s: s.isNotNull() & (s != "system")))
-    rotated = parts.select("*", F.explode_outer(named).alias("participant"))
+    rotated = dialogues.select("*", F.explode_outer(named).alias("participant"))
 
     me = F.col("participant")
     heads = F.transform("turns", lambda t: F.concat(_tag(t["speaker"], me), F.lit("\n")))
@@ -72,7 +69,6 @@ def rotate_perspectives(
     text = F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["body"], F.lit("\n"))), "")
     return pieces.select(
         "conv_id",
-        "part",
         "participant",
         text.alias("text"),
         F.aggregate("pieces", start, step, lambda s: s["spans"]).alias("trained"),

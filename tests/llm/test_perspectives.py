@@ -13,8 +13,9 @@ TURNS = [
     (1, 3, "ana", None),
     (1, 4, None, "who?"),
     (2, 0, "system", "alone"),
-    (3, 0, "bo", "first part"),
-    (3, 70, "ana", "second part"),
+    (3, 0, "bo", "at first"),
+    (3, 70, "ana", "much later"),
+    (3, 1000, "bo", "at last"),
     (None, 0, "ana", "lost one"),
     (None, 0, "ana", "lost two"),
     (4, None, "ana", "x" * 100_000),
@@ -30,15 +31,15 @@ def test_perspectives(spark):
         own = [r.text[s.start : s.end].removesuffix("<|end|>") for s in r.trained]
         assert all(r.text[: s.start].endswith("<|assistant|>\n") for s in r.trained)
         assert r.text.count("<|assistant|>") == len(own)
-        texts.setdefault((r.conv_id, r.part, r.participant), []).append(own)
+        texts.setdefault((r.conv_id, r.participant), []).append(own)
     assert {k: sorted(v) for k, v in texts.items()} == {
-        (1, 0, "ana"): [["Hello < |assistant|>", ""]],
-        (1, 0, "bo"): [["Hi\nthere ü"]],
-        (2, 0, None): [[]],
-        (3, 0, "bo"): [["first part"]],
-        (3, 1, "ana"): [["second part"]],
-        (None, 0, "ana"): [["lost one"], ["lost two"]],
-        (4, 0, "ana"): [["x" * 100_000, "then"]],
+        (1, "ana"): [["Hello < |assistant|>", ""]],
+        (1, "bo"): [["Hi\nthere ü"]],
+        (2, None): [[]],
+        (3, "bo"): [["at first", "at last"]],
+        (3, "ana"): [["much later"]],
+        (None, "ana"): [["lost one"], ["lost two"]],
+        (4, "ana"): [["x" * 100_000, "then"]],
     }
     seen = next(r.text for r in rows if (r.conv_id, r.participant) == (1, "bo"))
     assert seen == (
@@ -47,5 +48,14 @@ def test_perspectives(spark):
     )
 
 
+def test_every_participant_has_the_whole_of_a_long_dialogue(spark):
+    # made up for this test
+    turns = [(1, 64 * i, "ana" if i in (3, 270) else "bo", f"turn {i}") for i in range(300)]
+    rows = rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted((r.participant, r.n_turns, len(r.trained)) for r in rows) == [("ana", 300, 2), ("bo", 300, 298)]
+    for r in rows:
+        assert [line.removesuffix("<|end|>") for line in r.text.split("\n")[1::2]] == [t[3] for t in turns]
+
+
 def test_empty_table(spark):
     assert rotate_perspectives(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
