@@ -1,13 +1,14 @@
 """SentencePiece encoding and decoding over a relational lattice.
 
-Texts are cut into words that keep their leading space. For each distinct word Spark explodes all
-substrings up to the longest piece and joins them to the piece table; the matches are the edges
-of a lattice, grouped by word and folded into the best-scoring path (Viterbi) with ``aggregate``.
+Texts are cut into words wherever no piece can reach across, so the best paths of the words make up
+the best path of the text. For each distinct word Spark explodes all substrings up to the longest
+piece and joins them to the piece table; the matches are the edges of a lattice, grouped by word
+and folded into the best-scoring path (Viterbi) with ``aggregate``.
 
 A corpus has a few words that make up most of it and an endless tail. The ``max_words`` most
 frequent ones are encoded this way and shipped to the tasks as a dictionary of bounded size; a
-task encodes the rest of its words by the same recurrence, so the result does not depend on the
-bound and no text is shuffled.
+task encodes the rest of its words, and all very long ones, by the same recurrence, so the result
+does not depend on the bound and no text is shuffled.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from starloom.session import shared_dir
 
 #: Score of a byte of a character that no piece covers; below any piece's.
 _BYTE_SCORE = -25.0
-#: Words longer than this many bytes are encoded in parts.
+#: Words longer than this many bytes stay out of the dictionary.
 _LONGEST_WORD = 48
 
 
@@ -56,6 +57,17 @@ class Pieces:
             found.update(dict.fromkeys(piece[:n] for n in range(1, len(piece))))
         return found | self.scores
 
+    @cached_property
+    def joined(self) -> np.ndarray:
+        """For each pair of bytes (first * 256 + second), whether they may stand side by side in a
+        piece or a character."""
+        pairs = np.zeros((256, 256), bool)
+        pairs[:, 0x80:0xC0] = True
+        for piece in self.scores:
+            content = np.frombuffer(piece.encode(), np.uint8)
+            pairs[content[:-1], content[1:]] = True
+        return pairs.ravel()
+
 
 def load_pieces(model_file: str, ranked: bool = True) -> Pieces:
     """Read a SentencePiece model with byte fallback; the word mark becomes a plain space.
@@ -141,50 +153,43 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     return lattice.select("word", folded.alias("ids"))
 
 
-def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _words(data: np.ndarray, offsets: np.ndarray, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Texts with a space put before each, the start of every word, and the words before each text.
 
-    A space begins a word; other white space is a word by itself.
+    A word begins with each text and between bytes that no piece joins.
     """
     filled = np.flatnonzero(np.diff(offsets))
     spaced = np.insert(data, offsets[filled], 32)
     first = offsets + np.searchsorted(filled, np.arange(len(offsets)))
-    if not len(spaced):
-        return spaced, np.zeros(1, np.int64), np.zeros(len(offsets), np.int64)
-    line = (spaced > 8) & (spaced < 14)
-    begins = line | (spaced == 32)
-    begins[1:] |= line[:-1]
-    starts = np.append(np.flatnonzero(begins), len(spaced))
-    cuts = []
-    for i in np.flatnonzero(np.diff(starts) > _LONGEST_WORD):
-        at = np.arange(starts[i] + _LONGEST_WORD, starts[i + 1], _LONGEST_WORD)
-        for _ in range(3):  # move on to the beginning of a character
-            at = at + (spaced[np.minimum(at, len(spaced) - 1)] & 0xC0 == 0x80)
-        cuts.append(at[at < starts[i + 1]])
-    if cuts:
-        starts = np.unique(np.concatenate([starts, *cuts]))
+    begins = np.ones(len(spaced) + 1, bool)
+    begins[1:-1] = ~joined[spaced[:-1].astype(np.uint16) << 8 | spaced[1:]]
+    begins[first] = True
+    starts = np.flatnonzero(begins)
     return spaced, starts, np.searchsorted(starts, first)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Iterator[pa.RecordBatch], joined: np.ndarray) -> Iterator[pa.RecordBatch]:
     roller = RollingHash()
     for batch in batches:
         data, offsets = text_buffer(batch.column(0))
         for a, b in text_slices(offsets):
-            text, starts, _ = _words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
-            hashes = roller.spans(roller.prefixes(text), starts[:-1], starts[1:])
+            text, starts, _ = _words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], joined)
+            short = np.flatnonzero(np.diff(starts) <= _LONGEST_WORD)
+            starts, ends = starts[short], starts[short + 1]
+            hashes = roller.spans(roller.prefixes(text), starts, ends)
             order = np.argsort(hashes)
             runs = run_starts(hashes[order])
             content, one = text.tobytes(), order[runs]
-            words = [content[i:j] for i, j in zip(starts[one].tolist(), starts[one + 1].tolist(), strict=True)]
+            words = [content[i:j] for i, j in zip(starts[one].tolist(), ends[one].tolist(), strict=True)]
             counts = np.diff(np.append(runs, len(order)))
             yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()).cast(pa.string()), pa.array(counts)], names=["word", "n"])
 
 
-def frequent_words(docs: DataFrame, text_column: str, max_words: int) -> DataFrame:
-    """The most frequent words of all texts, at most ``max_words`` of them (``word``)."""
+def frequent_words(docs: DataFrame, pieces: Pieces, text_column: str, max_words: int) -> DataFrame:
+    """The most frequent words of all texts but very long ones, at most ``max_words`` (``word``)."""
     shared_dir(docs.sparkSession)
-    counted = docs.select(text_column).mapInArrow(_count_words, "word string, n long")
+    joined = pieces.joined
+    counted = docs.select(text_column).mapInArrow(lambda batches: _count_words(batches, joined), "word string, n long")
     counts = counted.groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
     level = F.floor(F.log2("n") * 8).alias("level")
     levels = sorted(((r["level"], r["count"]) for r in counts.groupBy(level).count().collect()), reverse=True)
@@ -228,7 +233,7 @@ def _spread(first: np.ndarray, size: np.ndarray, values: np.ndarray) -> np.ndarr
 
 def _encode_texts(data: np.ndarray, offsets: np.ndarray, roller: RollingHash, known: Dictionary, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts end to end, and the number of ids of each text."""
-    text, starts, before = _words(data, offsets)
+    text, starts, before = _words(data, offsets, pieces.joined)
     hashes = roller.spans(roller.prefixes(text), starts[:-1], starts[1:])
     distinct, one, of = np.unique(hashes, return_index=True, return_inverse=True)
     at = np.minimum(np.searchsorted(known.hashes, distinct), max(len(known.hashes) - 1, 0))
@@ -254,7 +259,7 @@ def encode_pieces(docs: DataFrame, pieces: Pieces, max_words: int = 250_000, tex
     named like the added one is replaced.
     """
     docs = without(docs, ids_column)
-    encoded = encode_words(frequent_words(docs, text_column, max_words), pieces)
+    encoded = encode_words(frequent_words(docs, pieces, text_column, max_words), pieces)
     shared = docs.sparkSession.sparkContext.broadcast((_dictionary(encoded.toArrow()), pieces))
     schema = T.StructType([*docs.schema.fields, T.StructField(ids_column, T.ArrayType(T.IntegerType()))])
     arrow, text_index = to_arrow_schema(schema), docs.columns.index(text_column)

@@ -12,6 +12,8 @@ from starloom.llm.pieces import Pieces, best_path, decode_pieces, encode_pieces,
 
 TEXTS = [
     "Hello  world, the thing is here\nand there\r\n\tindeed ",
+    "def f(a):\r\n    if a:\r\n\t\treturn {\r\n                  };\r\n", "a    b", " " * 40 + "x",
+    "https://example.org/a/very/long/path/that/goes/on/and/on?and=has&some=parameters", "-" * 100, "吾輩は猫である名前はまだ無い" * 9,
     " leading space", "été für 日本語 \U0001f600 ▁ mark", "", None, " ", "\n", "x", "a" * 5000, "é" * 3000, "the " * 60_000,
 ]
 
@@ -26,10 +28,7 @@ def test_round_trip_does_not_depend_on_the_dictionary(spark, pieces, max_words):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, pieces string")
     found = decode_pieces(encode_pieces(docs.repartition(3), pieces, max_words), pieces).collect()
     assert {r.doc_id: r.decoded for r in found} == {i: t or "" for i, t in enumerate(TEXTS)}
-    words = {r.doc_id: r.pieces for r in found}
-    assert words[3] == words[4] == [] and words[0] == words[0]
-    whole = [i for w in (" Hello", " ", " world,", " the") for i in best_path(w, pieces)]
-    assert words[0][: len(whole)] == whole
+    assert {r.doc_id: r.pieces for r in found} == {i: best_path(f" {t}", pieces) if t else [] for i, t in enumerate(TEXTS)}
 
 
 def test_lattice_finds_the_best_of_all_segmentations(spark):
