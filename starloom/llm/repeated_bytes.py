@@ -12,7 +12,9 @@ needs no join with the positions further on. Three lengths are enough:
 3. Single windows of ``length`` bytes, only where different stretches share a seed: at the edges
    of repeated passages.
 
-A stretch that a batch of documents holds many times is sent once per batch.
+A task compares the windows of a seed with those of the same seed only. Where a passage stands in
+very many surroundings, its windows go to tasks one by one instead, each by its own hash, and those
+that a batch of documents holds many times are sent once per batch.
 """
 
 from __future__ import annotations
@@ -32,11 +34,14 @@ from starloom.llm.textbytes import SLICE_BYTES, RollingHash, covered, mix, run_s
 from starloom.session import shared_dir
 
 _POSITION_BITS = 23
+#: Of a seed with more runs of windows to compare than this, each window is dealt by its own hash.
+_RUNS_TOGETHER = 1000
 #: state: 0 seen once so far, 1 known to repeat and speaking for its copies, 2 such a copy.
 _STRETCHES = {"id": np.int64, "check": np.int32, "low": np.int32, "size": np.int32, "state": np.int8, "seed": np.uint64, "whole": np.uint64}
+#: open: 0 only there to compare others with, 1 to be judged, 2 known to repeat and sent without hashes.
 _RANGES = {"id": np.int64, "check": np.int32, "low": np.int32, "size": np.int32, "open": np.int8}
-#: What a judging task (its number is ``judge``) found on runs of windows, on the way to the
-#: documents. kind: 1 repeated, 2 unsure, 4 known but needed to compare others; or their sum.
+#: What a judging task found on runs of windows, on the way to the documents. judge: the task that
+#: compares the single windows, or -1 if each goes to the task of its own hash. kind: 1 repeated, 2 unsure, 4 known but needed to compare others; or their sum.
 _FINDINGS = {"id": np.int64, "check": np.int32, "low": np.int32, "size": np.int32, "judge": np.int32, "kind": np.int8}
 #: Findings on one document, as (low, size, judge) triples for windows that begin at
 #: low .. low + size - 1.
@@ -172,7 +177,8 @@ def _judge_stretches(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
         mixed = np.repeat((per_group > 1) & np.logical_or.reduceat(~many, groups), per_group)
         unsure[at[classes[mixed & ~many]]] = True
         compared[at[classes[mixed & many]]] = True
-        found["judge"] = _part_of_seed(found["seed"], parts)
+        found["judge"] = _part_of_seed(found["seed"], parts).astype(np.int32)
+        found["judge"][at[classes[mixed & np.repeat(per_group > _RUNS_TOGETHER, per_group)]]] = -1
         found["kind"] = repeated + 2 * unsure + 4 * compared
         told = np.flatnonzero(found["kind"])
         yield from _answer({k: found[k][told] for k in _FINDINGS}, parts)
@@ -184,25 +190,75 @@ def _runs(packed: bytes | None) -> np.ndarray:
     return np.frombuffer(packed or b"", np.int32).reshape(-1, 3)
 
 
-def _send_windows(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Hash every window of the runs in question and send each run to the task of its seed."""
+def _standing_again(hashes: np.ndarray) -> np.ndarray:
+    """For each hash, whether it stands here more than once."""
+    order = np.argsort(hashes)
+    runs = run_starts(hashes[order])
+    copies = np.diff(np.append(runs, len(order)))
+    again = np.zeros(len(hashes), bool)
+    again[order] = np.repeat(copies > 1, copies)
+    return again
+
+
+def _runs_of(chosen: np.ndarray, ranges: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """The chosen ones of all windows of some ranges, as runs that lie in one range each."""
+    before = np.concatenate(([0], np.cumsum(ranges["size"])))
+    fresh, last = chosen.copy(), chosen.copy()
+    border = np.zeros(len(chosen) + 1, bool)
+    border[before] = True
+    fresh[1:] &= ~chosen[:-1] | border[1:-1]
+    last[:-1] &= ~chosen[1:] | border[1:-1]
+    first, end = np.flatnonzero(fresh), np.flatnonzero(last) + 1
+    of = np.searchsorted(before, first, "right") - 1
+    return {"id": ranges["id"][of], "check": ranges["check"][of], "low": ranges["low"][of] + first - before[of], "size": end - first}
+
+
+def _deal_single_windows(ranges: dict[str, np.ndarray], hashes: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
+    """Send every distinct window to the task of its hash. Those that stand here more than once are
+    known to repeat; one of them goes along to be compared with others."""
+    of = np.repeat(np.arange(len(ranges["size"])), ranges["size"])
+    again = _standing_again(hashes)
+    known = _runs_of(again & (ranges["open"][of] == 1), ranges)
+    one = np.unique(hashes, return_index=True)[1]
+    before = np.cumsum(ranges["size"]) - ranges["size"]
+    single = {
+        "id": ranges["id"][of[one]], "check": ranges["check"][of[one]],
+        "low": ranges["low"][of[one]] + one - before[of[one]], "size": np.ones(len(one), np.int32),
+        "open": np.where(again[one], 0, ranges["open"][of[one]]), "windows": hashes[one],
+    }
+    yield deal(part_of(hashes[one], parts), single, {**_RANGES, "windows": np.uint64})
+    if len(known["id"]):
+        known["open"] = np.full(len(known["id"]), 2, np.int8)
+        nothing = [np.zeros(0, np.uint64)] * len(known["id"])
+        yield deal(part_of(mix(known["id"].astype(np.uint64)), parts), known, _RANGES, {"windows": nothing})
+
+
+def _send_windows(length: int, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Hash every window of the runs in question and send each run to the task of its seed, or its
+    windows to the tasks of their hashes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         roller = RollingHash()
         for batch in batches:
             data, offsets = text_buffer(batch.column(2))
             ids, checks = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-            runs, hashes = [], []
+            together: tuple[list, list] = ([], [])
+            apart: tuple[list, list] = ([], [])
             for i, (unsure, compared) in enumerate(zip(batch.column(3).to_pylist(), batch.column(4).to_pylist(), strict=True)):
                 for packed, is_open in ((unsure, 1), (compared, 0)):
                     for low, size, part in _runs(packed).tolist():
                         at = offsets[i] + low
+                        runs, hashes = apart if part < 0 else together
                         hashes.append(roller.grams(roller.prefixes(data[at : at + size + length - 1]), length))
                         runs.append((part, ids[i], checks[i], low, size, is_open))
-            if not runs:
-                continue
-            columns = dict(zip(("part", *_RANGES), (np.array(c) for c in zip(*runs, strict=True)), strict=True))
-            yield deal(columns["part"], columns, _RANGES, {"windows": hashes})
+            for runs, hashes in (together, apart):
+                if not runs:
+                    continue
+                columns = dict(zip(("part", *_RANGES), (np.array(c) for c in zip(*runs, strict=True)), strict=True))
+                if runs is together[0]:
+                    yield deal(columns["part"], columns, _RANGES, {"windows": hashes})
+                else:
+                    yield from _deal_single_windows(columns, np.concatenate(hashes), parts)
 
     return run
 
@@ -211,28 +267,12 @@ def _judge_windows(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa
     """Find the windows in question that stand anywhere else."""
     found = gather(batches, _RANGES | {"windows": np.uint64})
     hashes = found.pop("windows")
-    if not len(hashes):
-        return
-    order = np.argsort(hashes)
-    runs = run_starts(hashes[order])
-    copies = np.diff(np.append(runs, len(order)))
-    again = np.zeros(len(hashes), bool)
-    again[order] = np.repeat(copies > 1, copies)
-    again &= np.repeat(found["open"].astype(bool), found["size"])
-    before = np.concatenate(([0], np.cumsum(found["size"])))
-    fresh, last = again.copy(), again.copy()
-    border = np.zeros(len(hashes) + 1, bool)
-    border[before] = True
-    fresh[1:] &= ~again[:-1] | border[1:-1]
-    last[:-1] &= ~again[1:] | border[1:-1]
-    first, end = np.flatnonzero(fresh), np.flatnonzero(last) + 1
-    of = np.searchsorted(before, first, "right") - 1
-    settled = {
-        "id": found["id"][of], "check": found["check"][of],
-        "low": found["low"][of] + first - before[of], "size": end - first,
-        "judge": np.zeros(len(of), np.int32), "kind": np.ones(len(of), np.int8),
-    }
-    yield from _answer(settled, parts)
+    known = found["open"] == 2
+    ranges = {k: v[~known] for k, v in found.items()}
+    judged = _runs_of(_standing_again(hashes) & np.repeat(ranges["open"] == 1, ranges["size"]), ranges)
+    settled = {k: np.concatenate([found[k][known], v]) for k, v in judged.items()}
+    n = len(settled["id"])
+    yield from _answer(settled | {"judge": np.zeros(n, np.int32), "kind": np.ones(n, np.int8)}, parts)
 
 
 def _cut(text_index: int, length: int, schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -287,7 +327,7 @@ def remove_repeated_bytes(
     edges = (
         texts.join(asked, ["__id", "__check"])
         .select("__id", "__check", "__text", "unsure", "compared")
-        .mapInArrow(_send_windows(length), packed_schema({**_RANGES, "windows": np.uint64}))
+        .mapInArrow(_send_windows(length, parts), packed_schema({**_RANGES, "windows": np.uint64}))
         .repartitionById(parts, F.col("part"))
         .mapInArrow(lambda batches: _judge_windows(batches, parts), packed_schema(_FINDINGS))
         .repartitionById(parts, F.col("part"))

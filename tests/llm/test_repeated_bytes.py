@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.compute as pc
+
 from starloom.llm import repeated_bytes, textbytes
 from starloom.llm.repeated_bytes import remove_repeated_bytes
 
@@ -48,6 +51,34 @@ def test_matches_brute_force(spark):
     check(spark, texts, 20, 12)
 
 
+def in_many_surroundings(n: int) -> list[str]:
+    pick = random.Random(6)
+    passage = "".join(pick.choices("nopqrst", k=90))
+    return ["".join(pick.choices("abcd", k=40)) + passage + "".join(pick.choices("abcd", k=40)) for _ in range(n)]
+
+
+def test_passage_in_many_surroundings(spark):
+    check(spark, in_many_surroundings(1500) + ["short", None], 30, 18)
+
+
+def test_windows_of_a_common_passage_go_to_many_tasks():
+    texts, parts = in_many_surroundings(3000), 16
+    ids, checks = pa.array(range(len(texts)), pa.int64()), pa.array([0] * len(texts), pa.int32())
+    batch = pa.RecordBatch.from_arrays([ids, checks, pa.array(texts)], names=["id", "check", "text"])
+
+    def by_task(batches):
+        rows = pa.Table.from_batches(batches)
+        return [rows.filter(pc.equal(rows["part"], i)).to_batches() for i in set(rows["part"].to_pylist())]
+
+    sent = by_task(repeated_bytes._send_stretches(30, 18, parts)([batch]))
+    judged = by_task([x for rows in sent for x in repeated_bytes._judge_stretches(parts)(rows)])
+    found = pa.Table.from_batches([x for rows in judged for x in repeated_bytes._by_document(rows)]).sort_by("__id")
+    asked = pa.table([found["__id"], found["__check"], pa.array(texts).take(found["__id"].combine_chunks()), found["unsure"], found["compared"]], names=list("abcde"))
+    tasks = by_task(repeated_bytes._send_windows(30, parts)(asked.combine_chunks().to_batches()))
+    sizes = [sum(len(w.as_py()) for x in rows for w in x["windows"]) for rows in tasks]
+    assert len(sizes) == parts and max(sizes) < 2 * sum(sizes) / parts
+
+
 def test_long_texts_are_worked_on_in_pieces(spark, monkeypatch):
     pick = random.Random(4)
     monkeypatch.setattr(textbytes.text_slices, "__defaults__", (256,))
