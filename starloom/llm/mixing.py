@@ -109,18 +109,16 @@ def mix_sources(
     )
 
 
-def repeat_documents(mixed: DataFrame, text_column: str = "text") -> DataFrame:
+def repeat_documents(mixed: DataFrame) -> DataFrame:
     """One row per repetition that ``mix_sources`` decided on, without its columns.
 
-    A repetition in part holds the first words of the text, joined by single spaces.
+    Texts stay whole: a repetition in part counts as a whole one if more than half of its words
+    were to be taken, and is left out otherwise, whichever is nearer to the target.
     """
     names = [c for c in mixed.columns if c not in ("size", "source_size", "target", "taken")]
-    text, size = F.col(f"`{text_column}`"), F.greatest(F.col("size"), F.lit(1))
-    words = F.col("taken") % size
-    parts = F.filter(F.concat(F.array_repeat(F.col("size"), (F.col("taken") / size).cast("int")), F.array(words)), lambda n: n > 0)
-    cut = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), 1, F.col("__words").cast("int")), " ")
-    repeated = mixed.select("*", F.explode(parts).alias("__words"))
-    return repeated.withColumn(text_column, F.when(F.col("__words") < F.col("size"), cut).otherwise(text)).select(names)
+    size = F.greatest(F.col("size"), F.lit(1))
+    times = (F.col("taken") / size).cast("int") + (F.col("taken") % size * 2 > size).cast("int")
+    return mixed.select("*", F.explode(F.array_repeat(F.lit(0), times)).alias("__time")).select([F.col(f"`{c}`") for c in names])
 
 
 def rotating_weights(docs: DataFrame, source_column: str = "source") -> DataFrame:

@@ -25,7 +25,10 @@ from starloom.llm.documents import identified, row_id, task_count, text_check, w
 from starloom.llm.packing import deal, gather, packed_schema, part_of, sliced_bytes
 from starloom.llm.textbytes import RollingHash, covered, mix, run_starts, text_buffer, text_slices, word_bounds
 
-#: Bytes of a window's hash that travel; the task it goes to adds its leading bits.
+#: Multipliers of the two hashes of a window.
+_FIRST, _SECOND = 0x2545F4914F6CDD1D, 0xD1342543DE82EF95
+#: Bytes of a window's first hash that travel; the task it goes to adds its leading bits. With two
+#: bytes of the second hash, chance matches stay unlikely among billions of windows.
 _SENT_BYTES = 7
 _PACKED_ARROW = pa.schema([("part", pa.int32()), *((n, pa.binary()) for n in ("ids", "checks", "counts", "known", "hashes"))])
 _PACKED = "part int, ids binary, checks binary, counts binary, known binary, hashes binary"
@@ -34,36 +37,44 @@ _ANSWERS = {"id": np.int64, "check": np.int32, "judge": np.int32, "size": np.int
 _FOUND = "__id long, __check int, parts binary, sizes binary, bits binary"
 
 
-def _window_hashes(words: np.ndarray, first_word: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+def _window_hashes(words: np.ndarray, first_word: np.ndarray, window: int, base: int = _FIRST) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every window that lies in one text, and the number of windows of each text."""
     counts = np.maximum(np.diff(first_word) - window + 1, 0)
     if not counts.sum():
         return np.zeros(0, np.uint64), counts
     rolled = np.zeros(len(words) - window + 1, np.uint64)
     for i in range(window):
-        rolled *= np.uint64(0x2545F4914F6CDD1D)
+        rolled *= np.uint64(base)
         rolled += words[i : len(words) - window + 1 + i]
     before = np.repeat(first_word[:-1] - np.concatenate(([0], np.cumsum(counts)[:-1])), counts)
     return mix(rolled[before + np.arange(len(before))]), counts
 
 
-def _batch_windows(roller: RollingHash, data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+def _batch_windows(roller: RollingHash, data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First hash and two bytes of the second hash of every window, and the windows of each text."""
+    hashes, seconds, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint16)], [np.zeros(0, np.int64)]
     for a, b in text_slices(offsets):
         part = data[offsets[a] : offsets[b]]
         starts, ends, first_word = word_bounds(part, offsets[a : b + 1] - offsets[a])
         words = roller.spans(roller.prefixes(part), starts, ends)
         h, c = _window_hashes(words, first_word, window)
         hashes.append(h)
+        seconds.append((_window_hashes(words, first_word, window, _SECOND)[0] >> np.uint64(48)).astype(np.uint16))
         counts.append(c)
-    return np.concatenate(hashes), np.concatenate(counts)
+    return np.concatenate(hashes), np.concatenate(seconds), np.concatenate(counts)
 
 
-def _repeats_of_smaller(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """For each window, whether the same hash stands here with a smaller id."""
-    order = np.argsort(hashes)
-    runs = run_starts(hashes[order])
+def _repeats_of_smaller(hashes: np.ndarray, seconds: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each window, whether the same two hashes stand here with a smaller id."""
     result = np.zeros(len(hashes), bool)
+    if not len(hashes):
+        return result
+    order = np.argsort(hashes)
+    fresh, other = np.diff(hashes[order]) != 0, np.diff(seconds[order]) != 0
+    if (other & ~fresh).any():
+        order = np.lexsort((seconds, hashes))
+        other = np.diff(seconds[order]) != 0
+    runs = np.flatnonzero(np.concatenate(([True], fresh | other)))
     if len(runs) < len(hashes):
         of = ids[order]
         smallest = np.repeat(np.minimum.reduceat(of, runs), np.diff(np.append(runs, len(of))))
@@ -77,15 +88,16 @@ def _send(window: int, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             checks = batch.column(1).to_numpy(zero_copy_only=False)
-            hashes, counts = _batch_windows(roller, *text_buffer(batch.column(2)), window)
+            hashes, seconds, counts = _batch_windows(roller, *text_buffer(batch.column(2)), window)
             if not len(hashes):
                 continue
             doc = np.repeat(np.arange(len(ids), dtype=np.int32), counts)
-            known = _repeats_of_smaller(hashes, ids[doc])
+            known = _repeats_of_smaller(hashes, seconds, ids[doc])
             part = part_of(hashes, parts)
             order = np.argsort(part, kind="stable")
             part, doc, known = part[order], doc[order], known[order]
-            sent = hashes[order].view(np.uint8).reshape(-1, 8)[:, :_SENT_BYTES]
+            first, second = hashes[order].view(np.uint8).reshape(-1, 8), seconds[order].view(np.uint8).reshape(-1, 2)
+            sent = np.concatenate([first[:, :_SENT_BYTES], second], axis=1)
             rows = []
             bounds = run_starts(part)
             for a, b in zip(bounds, np.append(bounds[1:], len(part)), strict=True):
@@ -106,7 +118,7 @@ def _send(window: int, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
 
 def _decide(batches: Iterator[pa.RecordBatch], of_parts: int) -> Iterator[pa.RecordBatch]:
     """Judge all windows of one task; answers with a bit per window of documents with repeats."""
-    ids, checks, counts, known, hashes, parts = [], [], [], [], [], []
+    ids, checks, counts, known, hashes, seconds, parts = [], [], [], [], [], [], []
     for batch in batches:
         for row in batch.to_pylist():
             n = np.frombuffer(row["counts"], np.int32)
@@ -114,17 +126,18 @@ def _decide(batches: Iterator[pa.RecordBatch], of_parts: int) -> Iterator[pa.Rec
             checks.append(np.frombuffer(row["checks"], np.int32))
             counts.append(n)
             known.append(np.unpackbits(np.frombuffer(row["known"], np.uint8), count=int(n.sum())).view(bool))
-            packed = np.frombuffer(row["hashes"], np.uint8).reshape(-1, _SENT_BYTES)
+            packed = np.frombuffer(row["hashes"], np.uint8).reshape(-1, _SENT_BYTES + 2)
             whole = np.zeros((len(packed), 8), np.uint8)
-            whole[:, :_SENT_BYTES] = packed
+            whole[:, :_SENT_BYTES] = packed[:, :_SENT_BYTES]
             hashes.append(whole.view(np.uint64).ravel())
+            seconds.append(np.ascontiguousarray(packed[:, _SENT_BYTES:]).view(np.uint16).ravel())
             parts.append(np.full(len(n), row["part"], np.int32))
     if not ids:
         return
     ids, checks, counts, parts = (np.concatenate(x) for x in (ids, checks, counts, parts))
     repeated = np.concatenate(known)
     open_ = np.flatnonzero(~repeated)
-    repeated[open_] = _repeats_of_smaller(np.concatenate(hashes), np.repeat(ids, counts)[open_])
+    repeated[open_] = _repeats_of_smaller(np.concatenate(hashes), np.concatenate(seconds), np.repeat(ids, counts)[open_])
     ends = np.cumsum(counts)
     found = np.flatnonzero(np.add.reduceat(repeated, ends - counts, dtype=np.int64))
     if len(found):

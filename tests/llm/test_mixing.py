@@ -49,8 +49,19 @@ def test_targets_are_met(spark):
     assert len(found) == len(rows)
     check(found, by_name)
     assert sorted(map(str, found)) == sorted(map(str, mix_sources(docs.repartition(3), weights).collect()))
-    copies = repeat_documents(mixed).select("source", "text").collect()
-    assert sum(len(r.text.split()) for r in copies) == sum(r.taken for r in found)
+
+
+def test_documents_are_repeated_whole(spark):
+    rows = [(i, f"{i}\n" + "two  words\n" * (i % 40), "ab"[i % 3 % 2]) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mix_sources(docs, rotating_weights(docs))
+    found, copies = mixed.collect(), repeat_documents(mixed).collect()
+    assert any(r.taken % r.size for r in found)
+    assert {tuple(r) for r in copies} <= set(rows)
+    for source in "ab":
+        words = sum(len(r.text.split()) for r in copies if r.source == source)
+        mine = [r for r in found if r.source == source]
+        assert abs(words - sum(r.taken for r in mine)) == sum(min(r.taken % r.size, -r.taken % r.size) for r in mine)
 
 
 def test_whole_table(spark, sf_small):

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from starloom.llm.repeated_windows import remove_repeated_windows
+import numpy as np
+
+from starloom.llm.repeated_windows import _repeats_of_smaller, remove_repeated_windows
 
 
 def expected(rows: list[tuple], window: int) -> list[tuple]:
@@ -46,6 +48,11 @@ def test_matches_brute_force(spark):
     assert {r.part for r in out} == {"kept"}
 
 
+def test_windows_that_share_only_one_hash_do_not_match():
+    hashes, seconds = np.array([5, 5, 5, 9, 5], np.uint64), np.array([1, 2, 1, 2, 3], np.uint16)
+    assert _repeats_of_smaller(hashes, seconds, np.array([1, 2, 3, 4, 5])).tolist() == [False, False, True, False, False]
+
+
 def test_clean_texts_stay_as_they_are(spark):
     rows = [(1, "  alpha beta\n gamma  "), (2, "delta\tepsilon zeta ")]
     out = remove_repeated_windows(spark.createDataFrame(rows, "doc_id long, text string"), window=2).collect()
