@@ -1,9 +1,9 @@
 """Removal of passages that an earlier document already holds, judged by word windows.
 
-Every window of ``window`` consecutive words gets a Rabin-Karp hash. Spark deals all hashes to
-tasks by their value; a task sees every occurrence of its hashes and decides which documents
-repeat a window of a document with a smaller id. The decisions return to the documents, where
-overlapping windows merge into maximal removal intervals.
+Every window of ``window`` consecutive words gets two Rabin-Karp hashes, and windows match if both
+agree. Spark deals the windows to tasks by their first hash; a task sees every occurrence of its
+hashes and decides which documents repeat a window of a document with a smaller id. The decisions
+return to the documents, where overlapping windows merge into maximal removal intervals.
 
 Rows between the steps are packed: one row holds the hashes of many documents for one task. A
 window that a batch of documents repeats many times is sent once per batch, so a passage shared
