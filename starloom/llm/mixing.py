@@ -5,6 +5,7 @@ a source that would be repeated more than ``max_epochs`` times is clamped there,
 shared among the rest in proportion until all fit. A source is then taken in whole repetitions,
 and its remaining fraction in a seeded order of its documents up to the target, so that the
 words taken meet the target exactly; the one document at the border is taken in part.
+``repeat_documents`` never cuts a text: it takes that document whole or leaves it out.
 """
 
 from __future__ import annotations

@@ -49,6 +49,9 @@ def test_targets_are_met(spark):
     assert len(found) == len(rows)
     check(found, by_name)
     assert sorted(map(str, found)) == sorted(map(str, mix_sources(docs.repartition(3), weights).collect()))
+    copies = repeat_documents(mixed).select("text").collect()
+    nearest = sum(min(r.taken % r.size, -r.taken % r.size) for r in found if r.size)
+    assert abs(sum(len(r.text.split()) for r in copies) - sum(r.taken for r in found)) <= nearest
 
 
 def test_documents_are_repeated_whole(spark):
