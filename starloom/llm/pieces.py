@@ -33,6 +33,7 @@ from starloom.session import shared_dir
 
 #: Score of a byte of a character that no piece covers; below any piece's.
 _BYTE_SCORE = -25.0
+_LONGEST_TEXT = 2**31 - 1
 #: Words longer than this many bytes stay out of the dictionary.
 _LONGEST_WORD = 48
 
@@ -285,22 +286,11 @@ def decode_pieces(encoded: DataFrame, pieces: Pieces, ids_column: str = "pieces"
     text become replacement characters. A column named like the added one is replaced.
     """
     encoded = without(encoded, text_column)
-    schema = T.StructType([*encoded.schema.fields, T.StructField(text_column, T.StringType())])
-    names, at, contents = to_arrow_schema(schema).names, encoded.columns.index(ids_column), [*pieces.contents, b""]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        content, nothing = contents.__getitem__, len(contents) - 1
-        for whole in batches:
-            for low in range(0, len(whole), 1000):
-                batch = whole.slice(low, 1000)
-                texts = []
-                for row in batch.column(at):
-                    ids = row.values.fill_null(-1).to_numpy() if row.is_valid else np.zeros(0, np.int32)
-                    known = np.where((ids < 0) | (ids > nothing), nothing, ids).tolist()
-                    texts.append(b"".join(map(content, known)).decode(errors="replace").removeprefix(" "))
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=names)
-
-    return encoded.mapInArrow(run, schema)
+    # split is folded into one array of constants
+    table = F.split(F.lit(",".join(content.hex() for content in pieces.contents)), ",")
+    digits = F.array_join(F.transform(F.col(f"`{ids_column}`"), lambda i: F.get(table, i)), "")
+    text = F.coalesce(F.make_valid_utf8(F.unhex(digits).cast("string")), F.lit(""))
+    return encoded.withColumn(text_column, F.when(text.startswith(" "), F.substring(text, 2, _LONGEST_TEXT)).otherwise(text))
 
 
 def model_file(folder: str | None = None) -> str:
