@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.amounts import derive_margin, derive_net_amount
+from starloom.operators.keys import assign_surrogate_keys
 from starloom.operators.lookup import filter_not_null
+from starloom.operators.periods import lookup_as_of
 from starloom.plans.sales import read_feed
 from starloom.plans.star import CUSTOMER_ATTRIBUTES
 from starloom.session import new_work_dir
@@ -64,6 +67,50 @@ def monthly_stock(feed: DataFrame) -> DataFrame:
     )
 
 
+#: A sale without one of these is rejected by the load against the history.
+REQUIRED_OF_SALES = ["transaction_date", "sku", "customer_id", "channel"]
+
+
+def numbered_periods(feed: DataFrame) -> DataFrame:
+    """Customer periods with ``version_key``, 1..n by customer and start, and each customer's
+    latest one as ``current_version_key``."""
+    numbered = assign_surrogate_keys(customer_periods(feed), ["customer_id", "valid_from"], "version_key")
+    latest = F.max("version_key").over(Window.partitionBy("customer_id"))
+    return numbered.withColumn("current_version_key", latest)
+
+
+def sales_with_history(feed: DataFrame, periods: DataFrame) -> DataFrame:
+    """Complete sales, repeats included, with the customer version of their day and its attributes."""
+    sales = filter_not_null(feed, REQUIRED_OF_SALES).select(
+        "transaction_id", "transaction_date", "customer_id", "sku", "channel", "quantity",
+        derive_net_amount("quantity", "unit_price").alias("net_amount"),
+        derive_margin("quantity", "unit_price", "unit_cost").alias("margin"),
+    )
+    versions = periods.select(
+        "customer_id", "valid_from", "version_key", "current_version_key", "segment", "department", "municipality"
+    )
+    return lookup_as_of(sales, versions, "customer_id", "transaction_date", "valid_from").select(
+        "transaction_id", "transaction_date", "customer_id", "version_key", "current_version_key",
+        "segment", "department", "municipality", "sku", "channel", "quantity", "net_amount", "margin",
+    )
+
+
+def load_fact_with_history(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Write the numbered customer history, the fact that points to it and the rejected sales.
+
+    They go to folders of these names under ``path`` and replace earlier content; the fact is
+    read back. A sale without date, SKU, customer or channel is rejected.
+    """
+    root = path or new_work_dir(spark, "sales_with_history")
+    feed = read_feed(spark, source_dir)
+    numbered_periods(feed).write.mode("overwrite").parquet(f"{root}/customer_history")
+    fact = sales_with_history(feed, spark.read.parquet(f"{root}/customer_history"))
+    fact.write.mode("overwrite").parquet(f"{root}/fact_sales")
+    incomplete = ~F.forall(F.array(*[F.col(c).isNotNull() for c in REQUIRED_OF_SALES]), lambda held: held)
+    feed.where(incomplete).write.mode("overwrite").parquet(f"{root}/rejected_sales")
+    return spark.read.schema(fact.schema).parquet(f"{root}/fact_sales")
+
+
 def customer_history(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
     """Write the customer dimension with history and read it back; replaces earlier content."""
     target = path or new_work_dir(spark, "customer_history")

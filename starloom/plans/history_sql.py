@@ -58,3 +58,17 @@ SELECT sku, CAST(year(month_start) AS INTEGER) AS year, CAST(month(month_start)
        coalesce(opening, closing_stock) AS opening_stock, closing_stock, last_sale_date
 FROM filled
 """
+
+LOAD_FACT_WITH_HISTORY_SQL = f"""
+WITH periods AS ({CUSTOMER_HISTORY_SQL}),
+numbered AS (SELECT *, CAST(row_number() OVER (ORDER BY customer_id, valid_from) AS INTEGER) AS version_key FROM periods)
+SELECT s.transaction_id, s.transaction_date, s.customer_id, v.version_key, c.version_key AS current_version_key,
+       v.segment, v.department, v.municipality, s.sku, s.channel, s.quantity,
+       CAST(s.quantity * s.unit_price AS DECIMAL(18,2)) AS net_amount,
+       CAST((s.unit_price - s.unit_cost) * s.quantity AS DECIMAL(18,2)) AS margin
+FROM store_transactions s
+JOIN numbered v ON v.customer_id = s.customer_id
+               AND s.transaction_date BETWEEN v.valid_from AND coalesce(v.valid_to, DATE '9999-12-31')
+JOIN numbered c ON c.customer_id = s.customer_id AND c.valid_to IS NULL
+WHERE s.sku IS NOT NULL AND s.channel IS NOT NULL
+"""
