@@ -44,11 +44,13 @@ class Warehouse:
         latest = entries.groupBy("table_name").agg(F.max(F.struct("version", "parts")).alias("latest"))
         return {r["table_name"]: r["latest"] for r in latest.collect()}
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, load: str | None = None) -> DataFrame:
+        """A table's current rows, or those of them that the named load added."""
         published = self._published()
-        if table not in published:
-            raise LookupError(f"no load has written {table} to {self.root}")
-        folders = [f"{self.root}/{part['folder']}" for part in published[table]["parts"]]
+        parts = published[table]["parts"] if table in published else []
+        folders = [f"{self.root}/{part['folder']}" for part in parts if load in (None, part["load"])]
+        if not folders:
+            raise LookupError(f"no load{f' {load}' if load else ''} has written {table} to {self.root}")
         return self.spark.read.schema(STORED_TABLES[table]).parquet(*folders)
 
     def holds_load(self, table: str, load: str) -> bool:
