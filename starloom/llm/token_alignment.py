@@ -196,7 +196,7 @@ def align_tokens(docs: DataFrame, vocabularies: Vocabularies, text_column: str =
     named like the added ones are replaced.
     """
     docs = without(docs, *_ALIGNED)
-    added = T._parse_datatype_string(", ".join(f"{name} {kind}" for name, kind in _ALIGNED.items()))
+    added = T.DataType.fromDDL(", ".join(f"{name} {kind}" for name, kind in _ALIGNED.items()))
     schema = T.StructType([*docs.schema.fields, *added.fields])
     names, text_index = to_arrow_schema(schema).names, docs.columns.index(text_column)
     shared = docs.sparkSession.sparkContext.broadcast(vocabularies)
