@@ -181,8 +181,9 @@ def derive_stock_and_discount(df: DataFrame) -> DataFrame:
     )
 
 
-def sales_lines(feed: DataFrame) -> DataFrame:
-    """Feed rows with their derived fact columns, still carrying the natural keys.
+def sales_lines(feed: DataFrame, *more: str) -> DataFrame:
+    """Feed rows with their derived fact columns, still carrying the natural keys and, if wanted,
+    ``more`` of the feed's columns.
 
     ``date_key`` is computed from the sale date rather than looked up (NULL for a sale
     without a date, which ``build_fact_sales`` rejects). Amounts let NULLs propagate.
@@ -204,16 +205,17 @@ def sales_lines(feed: DataFrame) -> DataFrame:
         "discount",
         derive_net_amount("quantity", "unit_price").alias("net_amount"),
         derive_margin("quantity", "unit_price", "unit_cost").alias("margin"),
+        *more,
     )
 
 
-def matched_sales(feed: DataFrame) -> DataFrame:
+def matched_sales(feed: DataFrame, *more: str) -> DataFrame:
     """Fact lines of a feed whose dimensions were built from that same feed.
 
     Every non-null natural key is then in its dimension, so the three lookups reduce to
     NULL checks (pushed down to the Parquet scan) and no join is needed.
     """
-    return sales_lines(filter_not_null(feed, [natural_key for _, natural_key, _ in LOOKUP_ORDER]))
+    return sales_lines(filter_not_null(feed, [natural_key for _, natural_key, _ in LOOKUP_ORDER]), *more)
 
 
 def with_dimension_keys(
@@ -363,7 +365,8 @@ class CubeInputs:
 
     ``products``, ``customers`` and ``channels`` hold one row per value of the fact's
     ``product_key``, ``customer_key`` and ``channel_key`` columns (whatever those are named
-    here); ``dates`` is the date dimension.
+    here); ``dates`` is the date dimension. ``lines`` holds the sales of all feed rows with the
+    attributes written on them, if the inputs come straight from a feed.
     """
 
     fact: DataFrame
@@ -374,6 +377,7 @@ class CubeInputs:
     product_key: str = "product_key"
     customer_key: str = "customer_key"
     channel_key: str = "channel_key"
+    lines: DataFrame | None = None
 
     @classmethod
     def from_star(cls, star: Star) -> CubeInputs:
@@ -388,7 +392,7 @@ class CubeInputs:
         surrogate key belongs to its smallest attribute version.
         """
         return cls(
-            fact=matched_sales(feed),
+            fact=matched_sales(feed, "transaction_date"),
             products=first_versions(feed, "sku", PRODUCT_ATTRIBUTES[1:]),
             customers=first_versions(feed, "customer_id", CUSTOMER_ATTRIBUTES[1:]),
             channels=feed.where(F.col("channel").isNotNull()).select("channel").distinct(),
@@ -396,4 +400,5 @@ class CubeInputs:
             product_key="sku",
             customer_key="customer_id",
             channel_key="channel",
+            lines=sales_lines(feed, *PRODUCT_ATTRIBUTES[1:], *CUSTOMER_ATTRIBUTES[1:]),
         )

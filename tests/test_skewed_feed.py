@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.plans import cube
+from starloom.plans import cube, sales
 from starloom.plans.star import CubeInputs, build_star, lookup_rejects
 from starloom.schemas import SALES_FEED
 
@@ -83,3 +83,18 @@ def test_star_of_a_skewed_feed(spark, skewed_feed):
     a = sorted(map(tuple, cube.rollup_product(keyed).collect()), key=str)
     b = sorted(map(tuple, cube.rollup_product(natural).collect()), key=str)
     assert a == b
+
+
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [
+        (sales.category_profitability, 1), (sales.top_categories_by_profit, 1), (sales.rollup_product, 1),
+        (sales.cube_calendar_by_category, 1), (sales.cube_channel_by_category, 1), (sales.sales_by_department_month, 1),
+        (sales.cube_slice, 2),
+    ],
+)
+def test_category_queries_scan_the_feed_as_seldom_as_possible(spark, sf_small, job, scans):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    plan = job(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == scans
+    assert scans == 1 or "GreaterThanOrEqual(transaction_date" in plan
