@@ -19,7 +19,6 @@ from starloom.operators.quality import (
     check_hierarchy,
     check_keys,
     conform_strings,
-    count_orphans,
     hierarchy_members,
 )
 
@@ -30,7 +29,6 @@ __all__ = [
     "check_hierarchy",
     "check_keys",
     "conform_strings",
-    "count_orphans",
     "cube_measures",
     "distinct_rows",
     "fill_unknown",

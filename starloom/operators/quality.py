@@ -21,14 +21,6 @@ def count_duplicate_keys(df: DataFrame, primary_key: Sequence[str]) -> DataFrame
     return dupes.agg(F.count(F.lit(1)).cast("bigint").alias("duplicate_keys"))
 
 
-def count_null_required(df: DataFrame, required: Sequence[str]) -> DataFrame:
-    """One row, ``null_required``: rows with a NULL in any required column."""
-    any_null = F.lit(False)
-    for c in required:
-        any_null = any_null | F.col(c).isNull()
-    return df.agg(F.count_if(any_null).cast("bigint").alias("null_required"))
-
-
 def check_keys(df: DataFrame, primary_key: Sequence[str], required: Sequence[str]) -> DataFrame:
     """One row with ``row_count``, ``duplicate_keys`` and ``null_required`` for a table."""
     any_null = F.lit(False)
@@ -42,38 +34,24 @@ def check_keys(df: DataFrame, primary_key: Sequence[str], required: Sequence[str
     )
 
 
-def count_orphans(fact: DataFrame, references: Mapping[str, DataFrame]) -> DataFrame:
-    """One row, ``orphan_rows``: fact rows with some key that matches no row of its dimension.
+def check_foreign_keys(fact: DataFrame, references: Mapping[str, DataFrame]) -> DataFrame:
+    """``orphan_rows`` per fact ``key``: fact rows whose key matches no row of its dimension.
 
     ``references`` maps each fact key column to the dimension holding that key. A NULL key
-    matches nothing and so counts as an orphan.
+    matches nothing. One more row, whose ``key`` is NULL, counts the rows with any such key.
     """
-    flagged = fact
-    flags = []
+    flagged, missing = fact, {}
     for i, (key, dim) in enumerate(references.items()):
-        flag = f"__found_{i}"
-        keys = dim.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
+        found = f"__found_{i}"
+        keys = dim.select(key).where(F.col(key).isNotNull()).distinct().withColumn(found, F.lit(True))
         flagged = flagged.join(broadcast_if_small(keys, bounded_by=dim), key, "left")
-        flags.append(flag)
-    missing = F.lit(False)
-    for flag in flags:
-        missing = missing | F.col(flag).isNull()
-    return flagged.agg(F.count_if(missing).cast("bigint").alias("orphan_rows"))
-
-
-def check_foreign_keys(fact: DataFrame, references: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per fact key: the number of fact rows whose key has no dimension row."""
-    parts = []
-    for key, dim in references.items():
-        keys = dim.select(key).where(F.col(key).isNotNull()).distinct()
-        missing = fact.join(broadcast_if_small(keys, bounded_by=dim), key, "left_anti")
-        parts.append(missing.agg(F.count(F.lit(1)).cast("bigint").alias("orphan_rows")).select(
-            F.lit(key).alias("key"), "orphan_rows"
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        missing[key] = F.col(found).isNull()
+    any_missing = F.exists(F.array(F.lit(False), *missing.values()), lambda orphan: orphan)
+    counts = [
+        F.struct(F.lit(key).cast("string").alias("key"), F.count_if(orphan).cast("bigint").alias("orphan_rows"))
+        for key, orphan in [*missing.items(), (None, any_missing)]
+    ]
+    return flagged.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
 def check_hierarchy(dim: DataFrame, levels: Sequence[str]) -> DataFrame:

@@ -174,7 +174,7 @@ def count_distinct_titles(spark: SparkSession, source_dir: str) -> DataFrame:
     return distinct_titles(clean_titles(read_title_table(spark, source_dir)))
 
 
-def approx_distinct_titles(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_titles(spark: SparkSession, source_dir: str, rsd: float = 0.013) -> DataFrame:
     """Estimated distinct titles (HyperLogLog++); only small sketches are shuffled."""
     raw = read_title_table(spark, source_dir)
     return raw.agg(F.approx_count_distinct("title_id", rsd).cast("double").alias("titles_estimate"))

@@ -12,13 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.lookup import broadcast_if_small, lookup_table
+from starloom.operators.lookup import broadcast_if_small, lookup_no_match, lookup_table
 from starloom.operators.measures import MEASURE_NAMES, partial_measures, resum_measures
 from starloom.operators.quality import (
+    check_foreign_keys,
     check_hierarchy,
     check_keys,
     conform_strings,
-    count_orphans,
     hierarchy_members,
 )
 from starloom.plans import cube
@@ -177,7 +177,7 @@ def integrity_scorecard(tables: dict[str, DataFrame]) -> DataFrame:
                 "customer_key": tables["dim_customer"],
                 "channel_key": tables["dim_channel"],
             }
-            orphans = count_orphans(tables[name], references).scalar()
+            orphans = check_foreign_keys(tables[name], references).where("key IS NULL").select("orphan_rows").scalar()
         else:
             orphans = F.lit(None).cast("bigint")
         parts.append(
@@ -453,7 +453,7 @@ def unknown_sheet_skus(spark: SparkSession, source_dir: str, worksheet: str = MA
         F.count(F.lit(1)).cast("bigint").alias("sheet_rows")
     )
     skus = known_skus(read_feed(spark, source_dir))
-    return pairs.join(broadcast_if_small(skus), "sku", "left_anti")
+    return lookup_no_match(pairs, skus, "sku")
 
 
 def conform_strings_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -494,7 +494,7 @@ def stock_mismatches_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_customers_by_channel(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_customers_by_channel(spark: SparkSession, source_dir: str, rsd: float = 0.013) -> DataFrame:
     """Estimated distinct customers per channel (HyperLogLog++, relative error ``rsd``).
 
     Each task builds a small sketch per channel and only the sketches are shuffled, so a

@@ -23,10 +23,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.amounts import derive_margin, derive_net_amount, zero_discount
-from starloom.functions.calendar import date_smart_key
+from starloom.functions.calendar import date_parts, date_smart_key
 from starloom.functions.codepage import longer_than, outside_code_page
 from starloom.operators.keys import assign_surrogate_keys
-from starloom.operators.lookup import filter_not_null, lookup_surrogate_key, update_from_lookup
+from starloom.operators.lookup import filter_not_null, lookup_surrogate_key, project_columns, update_from_lookup
+from starloom.schemas import DIM_DATE
 
 CUSTOMER_ATTRIBUTES = ["customer_id", "customer_name", "segment", "department", "municipality"]
 PRODUCT_ATTRIBUTES = ["sku", "product_name", "brand", "category", "subcategory"]
@@ -107,16 +108,9 @@ def build_dim_date(feed: DataFrame) -> DataFrame:
         feed.where(F.col("transaction_date").isNotNull())
         .select(F.col("transaction_date").alias("calendar_date"))
         .distinct()
+        .withColumn("date_key", date_smart_key("calendar_date"))
     )
-    return dates.select(
-        date_smart_key("calendar_date").alias("date_key"),
-        "calendar_date",
-        F.year("calendar_date").cast("int").alias("year"),
-        F.month("calendar_date").cast("int").alias("month"),
-        F.lit(None).cast("string").alias("month_name"),
-        F.dayofmonth("calendar_date").cast("int").alias("day"),
-        F.lit(None).cast("string").alias("weekday_name"),
-    )
+    return project_columns(date_parts(dates, "calendar_date"), {"month_name": None, "weekday_name": None}, DIM_DATE)
 
 
 def first_versions(feed: DataFrame, natural_key: str, attributes: Sequence[str]) -> DataFrame:
