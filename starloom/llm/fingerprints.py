@@ -18,6 +18,7 @@ from starloom.llm.documents import NULL_ID, row_id, task_count
 
 _RUN = 3
 _POSITION = (1 << 30) - 1
+_BOUNDS = 256
 #: Bins, as a power of two; the leading bits of a hash.
 _BIN_BITS = 6
 
@@ -102,21 +103,29 @@ def with_next_text(docs: DataFrame, id_column: str = "doc_id", text_column: str
     A window over one slice can thus see every row's successor. The last slice is closed by the
     first row of all. Rows with equal ids follow the order of their texts.
     """
-    slices = 4 * task_count(docs)
     rows = docs.select(row_id(id_column).alias("__id"), F.coalesce(f"`{text_column}`", F.lit("")).alias("__text"))
-    shares = [i / slices for i in range(1, slices)]
-    bounds = rows.agg(F.percentile_approx("__id", shares, 10 * slices)).first()[0] or []
-    bounds = sorted(set(bounds), reverse=True)
-    place = F.size(F.filter(F.lit(bounds), lambda b: b > F.col("__id"))) if bounds else F.lit(0)
+    slices = 4 * task_count(docs)
+    # a fixed number of bounds from the ids' distribution; slices divide the ids between two evenly
+    shares = min(slices, _BOUNDS)
+    steps = F.lit([i / shares for i in range(shares + 1)])
+    bounds = rows.agg(F.percentile_approx("__id", steps, 100 * _BOUNDS)).first()[0]
+    if not bounds:
+        return rows.select("*", F.lit(0).cast("long").alias("__slice"), F.lit(False).alias("__border"))
+    bounds, parts = sorted(set(bounds)), -(-slices // shares)
+    above = F.filter(F.lit(bounds), lambda b: b > F.col("__id"))
+    high = F.coalesce(F.get(above, F.lit(0)), F.lit(bounds[-1])).cast("double")
+    low = F.coalesce(F.get(F.lit(bounds), len(bounds) - 1 - F.size(above)), F.lit(bounds[0])).cast("double")
+    part = F.floor((high - F.col("__id")) / F.greatest(high - low, F.lit(1.0)) * parts)
+    place = F.size(above).cast("long") * parts + F.least(F.greatest(part, F.lit(0)), F.lit(parts - 1))
     rows = rows.withColumn("__slice", place)
-    tops = {r["__slice"]: r["top"] for r in rows.groupBy("__slice").agg(F.max("__id").alias("top")).collect()}
-    order = sorted(tops)
-    if not order:
-        return rows.withColumn("__border", F.lit(False))
-    closes = {tops[after]: before for before, after in zip(order, [*order[1:], order[0]], strict=True)}
-    closed = F.create_map(*[F.lit(x) for pair in closes.items() for x in pair])
-    firsts = rows.where(F.col("__id").isin(list(closes))).groupBy("__id").agg(F.min("__text").alias("__text"))
-    borders = firsts.select("__id", "__text", closed[F.col("__id")].alias("__slice"), F.lit(True).alias("__border"))
+
+    # one small row for each slice: its first id, which also closes the slice before
+    tops = rows.groupBy("__slice").agg(F.max("__id").alias("__id"))
+    before = F.lag("__slice").over(Window.orderBy("__slice"))
+    last = tops.select(F.max("__slice")).scalar()
+    closes = tops.select("__id", F.coalesce(before, last).alias("__closes"))
+    firsts = rows.join(F.broadcast(closes), "__id").groupBy("__id", "__closes").agg(F.min("__text").alias("__text"))
+    borders = firsts.select("__id", "__text", F.col("__closes").alias("__slice"), F.lit(True).alias("__border"))
     return rows.withColumn("__border", F.lit(False)).union(borders)
 
 

@@ -57,6 +57,17 @@ def test_edited_texts(spark, tmp_path):
         assert (found[doc].fingerprint == found[doc].edited_fingerprint) == (found[doc].near_edited == 1)
 
 
+def test_many_slices_give_the_same_rows(spark, sf_small):
+    few = edited_document_fingerprints(spark, sf_small).collect()
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 300)
+    try:
+        many = edited_document_fingerprints(spark, sf_small).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert sorted(map(str, few)) == sorted(map(str, many))
+
+
 def test_whole_table(spark, sf_small):
     count = spark.read.parquet(os.path.join(sf_small, "documents.parquet")).count()
     rows = edited_document_fingerprints(spark, sf_small).collect()
