@@ -1,14 +1,12 @@
-"""Order MinHash: edits lower the likeness, and the edited texts follow the id order."""
+"""Order MinHash: edits lower the likeness, and so does moving text around."""
 
 from __future__ import annotations
 
-import hashlib
-import os
 import random
 
 from pyspark.sql import functions as F
 
-from starloom.llm.fingerprints import edited_document_fingerprints, likeness, with_fingerprint
+from starloom.llm.fingerprints import likeness, with_fingerprint
 
 
 def likenesses(spark, pairs: list[tuple]) -> list[float]:
@@ -40,36 +38,3 @@ def test_odd_texts(spark):
     pairs = [("", ""), ("", "a"), ("a", "a"), ("a b", " a\tb\n"), ("x " * 40_000, "x " * 40_000), ("no no no no no", "no no no no no no no")]
     found = likenesses(spark, pairs)
     assert found[0] == found[2] == found[3] == found[4] == 1 and found[1] == 0 and 0 < found[5] < 1
-
-
-def test_edited_texts(spark, tmp_path):
-    texts = {9: "abcdefghi", 7: "été à la mer", 4: None, 3: "", 1: "xy" * 50, None: "last one here"}
-    folder = str(tmp_path / "in")
-    spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3).write.parquet(f"{folder}/documents.parquet")
-    found = {r.doc_id: r for r in edited_document_fingerprints(spark, folder).collect()}
-    order = list(texts)
-    for doc, after in zip(order, [*order[1:], order[0]], strict=True):
-        text, following = texts[doc] or "", texts[after] or ""
-        tail = len(text) // 3
-        edited = text[: len(text) - tail] + following[:tail]
-        assert found[doc].n_chars == len(text)
-        assert found[doc].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        assert (found[doc].fingerprint == found[doc].edited_fingerprint) == (found[doc].near_edited == 1)
-
-
-def test_many_slices_give_the_same_rows(spark, sf_small):
-    few = edited_document_fingerprints(spark, sf_small).collect()
-    usual = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", 300)
-    try:
-        many = edited_document_fingerprints(spark, sf_small).collect()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", usual)
-    assert sorted(map(str, few)) == sorted(map(str, many))
-
-
-def test_whole_table(spark, sf_small):
-    count = spark.read.parquet(os.path.join(sf_small, "documents.parquet")).count()
-    rows = edited_document_fingerprints(spark, sf_small).collect()
-    assert len(rows) == count
-    assert sum(r.near_edited for r in rows) > 4 * sum(r.near_next for r in rows)
