@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from starloom.operators.similar import similar_texts
+from starloom.operators.similar import similar_texts, text_keys
 from starloom.plans.customers import clean_customers, read_customer_table
 from starloom.plans.people import merge_customer_records
 
@@ -40,6 +40,16 @@ def test_similar_texts_equal_all_pairs(spark, share):
     assert {tuple(r) for r in found.collect()} == want and len(want) > 100
 
 
+def test_names_of_common_syllables_hardly_meet(spark):
+    pick = random.Random(3)
+    syllables = [a + b for a in "bdglmnrstv" for b in "aeiou"]
+    # invented names that share nearly all grams of three letters with hundreds of others
+    texts = {" ".join("".join(pick.choices(syllables, k=4)) for _ in range(words)) for words in (2, 3, 5) for _ in range(2000)}
+    keys = text_keys(spark.createDataFrame([(1, t) for t in texts], "g int, t string"), "g", "t")
+    met = [r["count"] for by in keys for r in by.groupBy("group", "key").count().where("count > 1").collect()]
+    assert sum(n * (n - 1) // 2 for n in met) < len(texts)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_people_equal_all_pairs(spark, data_root, scratch, folder):
     clean = clean_customers(read_customer_table(spark, f"{data_root}/{folder}")).collect()
