@@ -6,12 +6,12 @@ named after the batch id with ``overwrite``. A batch that is replayed after a fa
 (Spark replays the last uncommitted batch on restart) therefore rewrites exactly the same
 folder: nothing is lost and nothing is counted twice.
 
-First arrivals are exact. Inside a batch the earliest row of each key is chosen with an
-aggregate (the minimum of the row led by ``extracted_at``, so ties are settled by the whole
-row; it is combined map-side, so a hot key never lands in one task whole). Keys already
-emitted by earlier batches are found by a semi-join of the stored keys against this
-batch's keys; adaptive execution broadcasts the batch side only when its measured size is
-under the threshold, and the stored side is pruned to the key column.
+First arrivals are exact. Rows whose key occurs once in a batch stay where they are. Among the
+others the earliest row of each key is chosen with an aggregate (the minimum of the row led by
+``extracted_at``, so ties are settled by the whole row; it is combined map-side, so a hot key
+never lands in one task whole). Keys already emitted by earlier batches are found by a semi-join
+of the stored keys, pruned to the key column, against this batch's keys; those found are sent to
+every executor if they are few, so that the batch is not shuffled for them.
 ``compact_sales_stream`` gathers the stored keys in one sorted table between runs.
 
 Aggregates (units and revenue per category or per sale day and channel) are kept as one
@@ -32,9 +32,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions.amounts import derive_margin, derive_net_amount
+from starloom.operators.lookup import BROADCAST_ROW_LIMIT, broadcast_if_small
 from starloom.plans.star import sales_lines
 from starloom.schemas import SALES_FEED
-from starloom.session import new_work_dir
+from starloom.session import new_work_dir, shared_dir
 
 BATCH_COLUMN = "batch_id"
 #: Feed files in one micro-batch at most, so that a long backlog is worked off in steps.
@@ -185,6 +186,9 @@ def drop_seen(rows: DataFrame, seen: DataFrame, keys: Sequence[str], batch_keys:
     measured size at run time is under the broadcast threshold, so the stored keys are
     then never shuffled.
     """
+    shared_dir(rows.sparkSession)
+    if seen.isEmpty():
+        return rows
     if batch_keys is None:
         batch_keys = rows.select(*keys)
     lead = keys[0]
@@ -197,6 +201,7 @@ def drop_seen(rows: DataFrame, seen: DataFrame, keys: Sequence[str], batch_keys:
         in_range = in_range | F.col(lead).isNull()
     stored = stored.where(in_range)
     already = stored.join(batch_keys, _null_safe_condition(stored, batch_keys, keys), "left_semi")
+    already = broadcast_if_small(already.distinct().checkpoint())
     return rows.join(already, _null_safe_condition(rows, already, keys), "left_anti")
 
 
@@ -208,11 +213,19 @@ def new_first_arrivals(
 ) -> DataFrame:
     """The earliest row of each key in ``batch`` whose key is not in ``seen``.
 
-    The batch's keys for the lookup come from a plain distinct of the key columns, not
-    from the earliest rows, so the row-picking aggregate runs once.
+    Only the keys are shuffled to find those that several rows bear, and then these rows to choose
+    among them. If too many keys repeat to be sent to every executor, all rows are shuffled once.
     """
-    batch_keys = batch.select(*keys).distinct()
-    return drop_seen(earliest_per_key(batch, keys, order_by), seen, keys, batch_keys)
+    shared_dir(batch.sparkSession)
+    repeated = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows")).where("__rows > 1").select(*keys).checkpoint()
+    if repeated.count() > BROADCAST_ROW_LIMIT:
+        first = earliest_per_key(batch, keys, order_by)
+    else:
+        is_repeated = _null_safe_condition(batch, repeated, keys)
+        single = batch.join(F.broadcast(repeated), is_repeated, "left_anti")
+        several = batch.join(F.broadcast(repeated), is_repeated, "left_semi")
+        first = single.unionByName(earliest_per_key(several, keys, order_by))
+    return drop_seen(first, seen, keys, batch.select(*keys))
 
 
 def fact_columns(rows: DataFrame) -> DataFrame:

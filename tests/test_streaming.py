@@ -150,3 +150,15 @@ def test_views_are_empty_before_the_first_batch(spark, tmp_path):
     paths = feed.SalesStreamPaths(str(tmp_path / "nothing"))
     for view in (feed.category_profit, feed.daily_channel_sales, feed.new_customer_versions, feed.fact_table):
         assert view(spark, paths).count() == 0
+
+
+def test_rows_with_an_id_of_their_own_are_not_shuffled(spark, scratch):
+    rows = [(i % 95, i, f"text {i}") for i in range(100)] + [(None, 1, "b"), (None, 0, "a")]
+    spark.createDataFrame(rows, "id long, extracted_at long, text string").write.parquet(scratch + "/batch")
+    batch = spark.read.parquet(scratch + "/batch")
+    for seen, known in ((spark.range(0), set()), (spark.range(3, 9), set(range(3, 9)))):
+        first = feed.new_first_arrivals(batch, seen.toDF("id"), ["id"])
+        plan = first._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1  # only to choose among rows that share an id
+        want = {(i, i, f"text {i}") for i in range(95) if i not in known} | {(None, 0, "a")}
+        assert sorted(map(str, first.collect())) == sorted(str(r) for r in spark.createDataFrame(list(want), batch.schema).collect())
