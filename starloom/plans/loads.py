@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,13 +44,20 @@ def add_sales_extract(extract: DataFrame, warehouse: Warehouse, name: str) -> No
     """
     if warehouse.holds_load("fact_sales", name):
         return
-    products, customers, channels = (warehouse.read(t) for t in ("dim_product", "dim_customer", "dim_channel"))
+    members = {
+        "dim_product": (PRODUCT_ATTRIBUTES, "product_key"),
+        "dim_customer": (CUSTOMER_ATTRIBUTES, "customer_key"),
+        "dim_channel": (["channel"], "channel_key"),
+    }
+    products, customers, channels = (warehouse.read(t) for t in members)
+    # each numbering is a job of its own; side by side they share the cluster
+    with ThreadPoolExecutor(max_workers=len(members)) as pool:
+        new = pool.map(lambda dim, of: new_members(dim, extract, *of), (products, customers, channels), members.values())
+        new_products, new_customers, new_channels = new
     added = {
-        "dim_product": new_members(products, extract, PRODUCT_ATTRIBUTES, "product_key").withColumn(
-            "manufacturer", F.lit(None).cast("string")
-        ),
-        "dim_customer": new_members(customers, extract, CUSTOMER_ATTRIBUTES, "customer_key"),
-        "dim_channel": new_members(channels, extract, ["channel"], "channel_key"),
+        "dim_product": new_products.withColumn("manufacturer", F.lit(None).cast("string")),
+        "dim_customer": new_customers,
+        "dim_channel": new_channels,
         "dim_date": build_dim_date(extract).join(warehouse.read("dim_date"), "date_key", "left_anti"),
         "rejected_sales": lookup_rejects(extract, require_date=True),
     }

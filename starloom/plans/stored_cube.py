@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.measures import SUMMED_MEASURES, partial_measures, resum_measures
+from starloom.operators.measures import SUMMED_MEASURES, resum_measures, single_measures
 from starloom.plans.cube import CUBE_GRAIN
 
 _MANIFEST = "version long, load string, folder string, dates array<int>"
@@ -69,9 +69,10 @@ class StoredCube:
         if not dates:
             return
         version, folder = 1 + (loads.agg(F.max("version")).first()[0] or 0), f"load-{uuid.uuid4().hex}"
-        both = self.read(dates).unionByName(partial_measures(facts, CUBE_GRAIN))
+        # one shuffle brings each cell's rows together and sorts the cells, so that later reads of some
+        # dates skip most of a file
+        both = self.read(dates).unionByName(single_measures(facts, CUBE_GRAIN)).repartitionByRange(*CUBE_GRAIN)
         summed = both.groupBy(*CUBE_GRAIN).agg(*resum_measures()).withColumn("version", F.lit(version).cast("long"))
-        # sorted, so that later reads of some dates skip most of a file
-        summed.repartitionByRange(*CUBE_GRAIN).sortWithinPartitions(*CUBE_GRAIN).write.parquet(f"{self.root}/{folder}")
+        summed.sortWithinPartitions(*CUBE_GRAIN).write.parquet(f"{self.root}/{folder}")
         entry = self.spark.createDataFrame([(version, load, folder, dates)], _MANIFEST)
         entry.coalesce(1).write.mode("append").json(f"{self.root}/manifest")
