@@ -3,11 +3,13 @@ others, from which the cube's hierarchies are chosen."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.dependencies import determining_sets
+from starloom.operators.keys import assign_surrogate_keys
 from starloom.operators.lookup import filter_not_null
+from starloom.operators.partners import best_partners
 from starloom.plans.sales import read_feed
 from starloom.plans.star import CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES
 from starloom.session import shared_dir
@@ -20,26 +22,24 @@ def bought_together(feed: DataFrame, partners: int = 5, anonymous: str = ANONYMO
     """The ``partners`` SKUs that share the most baskets with each SKU.
 
     A basket is what a customer bought on one day; returns and anonymous buyers form none. ``lift``
-    tells how much more often two SKUs meet than if they were bought independently. Baskets are
-    stored before they meet themselves, so that adaptive execution can split very large ones, and
-    each pair is counted once, in the task that finds it, before it is shuffled.
+    tells how much more often two SKUs meet than if they were bought independently. SKUs are numbered
+    in their order, so that baskets are short lists of numbers and ties go to the smaller SKU.
     """
     shared_dir(feed.sparkSession)
     sold = filter_not_null(feed, ["sku", "customer_id", "transaction_date"])
     sold = sold.where((F.col("quantity") > 0) & (F.col("customer_id") != anonymous))
-    items = sold.select("customer_id", "transaction_date", "sku").distinct().checkpoint()
-    baskets = items.groupBy("sku").agg(F.count(F.lit(1)).alias("baskets")).checkpoint()
-    others = items.withColumnRenamed("sku", "partner_sku")
-    met = items.join(others, ["customer_id", "transaction_date"]).where("sku < partner_sku")
-    pairs = met.groupBy("sku", "partner_sku").agg(F.count(F.lit(1)).alias("shared_baskets")).checkpoint()
-    turned = pairs.select(F.col("partner_sku").alias("sku"), F.col("sku").alias("partner_sku"), "shared_baskets")
-    place = F.row_number().over(Window.partitionBy("sku").orderBy(F.desc("shared_baskets"), "partner_sku"))
-    best = pairs.union(turned).withColumn("rank", place).where(F.col("rank") <= partners)
-    partner_baskets = baskets.select(F.col("sku").alias("partner_sku"), F.col("baskets").alias("__partner"))
-    every = items.select("customer_id", "transaction_date").distinct().select(F.count(F.lit(1))).scalar()
-    lift = F.col("shared_baskets").cast("double") * every / (F.col("baskets").cast("double") * F.col("__partner"))
-    return best.join(baskets, "sku").join(partner_baskets, "partner_sku").select(
-        "sku", "rank", "partner_sku", "baskets", "shared_baskets", lift.alias("lift")
+    baskets = sold.groupBy("customer_id", "transaction_date").agg(F.collect_set("sku").alias("skus"))
+    baskets = baskets.select(F.monotonically_increasing_id().alias("basket"), "skus").checkpoint()
+    counts = baskets.select(F.explode("skus").alias("sku")).groupBy("sku").agg(F.count(F.lit(1)).alias("baskets"))
+    skus = assign_surrogate_keys(counts, ["sku"], "item")
+    items = baskets.where(F.size("skus") > 1).select("basket", F.explode("skus").alias("sku"))
+    numbered = items.join(skus, "sku").groupBy("basket").agg(F.collect_list("item").alias("items")).checkpoint()
+    best = best_partners(numbered, "items", partners)
+    others = skus.select(F.col("item").alias("partner"), F.col("sku").alias("partner_sku"), F.col("baskets").alias("__partner"))
+    every = baskets.select(F.count(F.lit(1))).scalar()
+    lift = F.col("shared").cast("double") * every / (F.col("baskets").cast("double") * F.col("__partner"))
+    return best.join(skus, "item").join(others, "partner").select(
+        "sku", "rank", "partner_sku", "baskets", F.col("shared").alias("shared_baskets"), lift.alias("lift")
     )
 
 
